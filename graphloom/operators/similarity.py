@@ -127,10 +127,12 @@ def simrank_adjacency(
 def top_similar(scores: DataFrame, k: int = 5) -> DataFrame:
     """``(a, rank, b, score)``: the ``k`` best other vertices per vertex.
 
-    Ties go to the smaller ``b``. Spark keeps only the first ``k`` rows per
+    Scores equal to 12 decimal places are ties, since sums of the same
+    terms in another order differ in the last bits; ties go to the smaller
+    ``b``. Spark keeps only the first ``k`` rows per
     vertex on each map task before the shuffle, so a vertex similar to very
     many others is never gathered whole.
     """
-    order = Window.partitionBy("a").orderBy(F.col("score").desc(), F.col("b").asc())
+    order = Window.partitionBy("a").orderBy(F.round("score", 12).desc(), F.col("b").asc())
     ranked = scores.filter(F.col("a") != F.col("b")).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k).select("a", "rank", "b", "score")
