@@ -16,7 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Sub-folder of the state root that holds this library's job folders; the
+# session setting NAMESPACE_CONF can name another one to keep runs apart.
 STATE_SUBFOLDER = "graphloom"
+NAMESPACE_CONF = "spark.graphloom.stateNamespace"
 
 
 def build_session(
@@ -82,7 +85,8 @@ def job_folder(spark: SparkSession, job: str, key: str | None = None) -> str:
     input finds and resumes its earlier state. Without one it is fresh.
     """
     suffix = key if key is not None else uuid.uuid4().hex
-    return f"{state_root(spark)}/{STATE_SUBFOLDER}/{job}/{suffix}"
+    namespace = spark.conf.get(NAMESPACE_CONF, STATE_SUBFOLDER)
+    return f"{state_root(spark)}/{namespace}/{job}/{suffix}"
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
