@@ -105,8 +105,3 @@ def propagate(
         values, changed = saved.frame, saved.changed
     return values.select("id", "value")
 
-
-def connected_components(graph: Graph, store: RoundStore | None = None) -> DataFrame:
-    """``(id, component)``: the smallest id of each weakly connected component."""
-    values = propagate(graph, F.col("id"), merge=F.min, update=F.least, direction="both", store=store)
-    return values.select("id", F.col("value").alias("component"))

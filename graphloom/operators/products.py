@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.iteration import RoundStore
-from graphloom.operators.messages import connected_components
+from graphloom.operators.components import connected_components
 
 
 def pair_graph(graph: Graph, store: RoundStore | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.iteration import RoundStore
-from graphloom.operators import communities, messages, paths, triangles
+from graphloom.operators import communities, components, messages, paths, triangles
 from graphloom.session import content_key
 from graphloom.sources.tables import network_edges, network_graph, network_vertices
 
@@ -122,8 +122,20 @@ def distance_histogram_job(spark: SparkSession, folder: str, source: int = HUB)
 
 
 def propagate_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Weakly connected components: the least id spread until it settles."""
+    """Weakly connected components: the least id spread along links until it settles."""
     store = network_store(spark, folder, "propagate", "min-id")
-    return messages.connected_components(network_graph(spark, folder), store=store).select(
-        "id", F.col("component")
+    values = messages.propagate(
+        network_graph(spark, folder), F.col("id"), merge=F.min, update=F.least, direction="both", store=store
     )
+    return values.select("id", F.col("value").alias("component"))
+
+
+def connected_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weakly connected components by large-star and small-star rounds."""
+    store = network_store(spark, folder, "connected_components", "stars")
+    return components.connected_components(network_graph(spark, folder), store=store)
+
+
+def component_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of vertices in every weakly connected component."""
+    return components.component_sizes(connected_components_job(spark, folder))
