@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 # session setting NAMESPACE_CONF can name another one to keep runs apart.
 STATE_SUBFOLDER = "graphloom"
 NAMESPACE_CONF = "spark.graphloom.stateNamespace"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -32,6 +33,8 @@ def build_session(
 
     AQE is on so shuffle partitions coalesce and skewed join partitions split at
     run time; the session time zone is UTC because all timestamps are UTC.
+    Streaming state (pairs and line ids already seen) lives in RocksDB on
+    local disk with changelog checkpoints, so it can outgrow executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,6 +44,8 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
@@ -63,10 +68,8 @@ def state_root(spark: SparkSession) -> str:
     cluster session without it is an error, because a machine-local folder
     would not survive the loss of that machine.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise ValueError(
@@ -74,7 +77,7 @@ def state_root(spark: SparkSession) -> str:
                 "need a folder shared by the whole cluster"
             )
         root = os.path.join(tempfile.gettempdir(), "graphloom-state")
-        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
