@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom.iteration import RoundStore
 from graphloom.operators import paths
-from graphloom.sources.generators import lognormal_graph
+from graphloom.sources.generators import lognormal_degree_counts, lognormal_graph
 from graphloom.sources.tables import read_table
 
 # Seed of the generated graph and the source of its distance job.
@@ -23,3 +24,16 @@ def lognormal_shortest_paths_job(
     graph = lognormal_graph(spark, n, seed)
     store = RoundStore.keyed(spark, "lognormal_shortest_paths", f"n{n}-s{seed}-src{source}")
     return paths.shortest_paths(graph, source, weight=None, store=store)
+
+
+def lognormal_degree_distribution_job(spark: SparkSession, folder: str, seed: int = LOGNORMAL_SEED) -> DataFrame:
+    """Drawn out-degrees of the same generated graph: ``(degree, vertices, fraction)``.
+
+    The degree is the number of generated edge rows of a vertex, repeats
+    included and 0 kept, so the rows can be held against the log-normal law.
+    """
+    n = read_table(spark, folder, "net_vertices").count()
+    counts = lognormal_degree_counts(lognormal_graph(spark, n, seed))
+    return counts.select("degree", "vertices", (F.col("vertices") / F.lit(float(n))).alias("fraction")).orderBy(
+        "degree"
+    )

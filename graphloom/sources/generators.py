@@ -21,6 +21,8 @@ DEFAULT_MU = 4.0
 DEFAULT_SIGMA = 1.3
 # Candidate draws per vertex before the degree falls back to n - 1.
 DEGREE_TRIES = 64
+# Edges one generating task should produce, to size the vertex ranges.
+EDGES_PER_TASK = 4_000_000
 
 
 def _uniform(seed: int, *keys: Column) -> Column:
@@ -28,6 +30,14 @@ def _uniform(seed: int, *keys: Column) -> Column:
     return (hash32(seed, *keys) + F.lit(0.5)) / F.lit(TWO_POW_32)
 
 
+def _range_parts(spark: SparkSession, n: int, mu: float, sigma: float) -> int:
+    """Tasks for ``n`` vertices: enough that each makes about ``EDGES_PER_TASK``
+    edges at the log-normal mean degree ``exp(mu + sigma^2 / 2)``, capped at n."""
+    mean_degree = min(math.exp(mu + sigma * sigma / 2), float(n))
+    wanted = math.ceil(n * mean_degree / EDGES_PER_TASK)
+    return max(1, min(n, max(spark.sparkContext.defaultParallelism, wanted)))
+
+
 def lognormal_edges(
     spark: SparkSession,
     n: int,
@@ -54,7 +64,7 @@ def lognormal_edges(
     draws = F.transform(F.sequence(F.lit(1), F.lit(DEGREE_TRIES)), candidate)
     below = F.filter(draws, lambda x: x < F.lit(float(n)))
     degree = F.coalesce(F.floor(F.get(below, 0)), F.lit(n - 1)).cast("long")
-    vertices = spark.range(n).select(vid, degree.alias("degree"))
+    vertices = spark.range(0, n, 1, _range_parts(spark, n, mu, sigma)).select(vid, degree.alias("degree"))
     slots = vertices.filter(F.col("degree") > 0).select(
         F.col("id").alias("src"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("degree"))).alias("j")
     )
@@ -70,5 +80,17 @@ def lognormal_graph(
     sigma: float = DEFAULT_SIGMA,
 ) -> Graph:
     """Log-normal graph with all ``n`` vertices, including those of degree 0."""
-    vertices = spark.range(n).select(F.col("id"), F.lit(True).alias("listed"))
+    vertices = spark.range(0, n, 1, _range_parts(spark, n, mu, sigma)).select(F.col("id"), F.lit(True).alias("listed"))
     return Graph(vertices, lognormal_edges(spark, n, seed, mu, sigma))
+
+
+def lognormal_degree_counts(graph: Graph) -> DataFrame:
+    """``(degree, vertices)``: how many vertices drew each out-degree, 0 included.
+
+    Degrees are edge rows per source, combined on the map side, then joined
+    to all vertices so that vertices without edges count at degree 0.
+    """
+    rows_per_src = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+    per_vertex = graph.vertices.select("id").join(rows_per_src, "id", "left")
+    degree = F.coalesce(F.col("degree"), F.lit(0).cast("long"))
+    return per_vertex.groupBy(degree.alias("degree")).agg(F.count(F.lit(1)).alias("vertices"))
