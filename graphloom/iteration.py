@@ -22,6 +22,11 @@ from pyspark.sql import types as T
 
 from graphloom.session import job_folder
 
+# Largest frontier, in rows, that a round hands to every task as a broadcast.
+# Each round counts its changed rows on the written table, so the size is known
+# before the next round is planned; above this bound the round joins by shuffle.
+BROADCAST_ROWS = 1_000_000
+
 _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType(), False),
@@ -107,3 +112,10 @@ class RoundStore:
         if saved is not None:
             return saved.frame
         return self.save(name, 0, build()).frame
+
+
+def bounded_broadcast(frame: DataFrame, rows: int | None) -> DataFrame:
+    """``frame`` marked for broadcast when it is known to hold at most ``BROADCAST_ROWS`` rows."""
+    if rows is not None and rows <= BROADCAST_ROWS:
+        return F.broadcast(frame)
+    return frame

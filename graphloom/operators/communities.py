@@ -9,6 +9,11 @@ without votes keeps its label.
 The vote is two aggregations that both combine on the map side: votes per
 ``(vertex, label)``, then the best ``(-votes, label)`` per vertex. A hub with
 many neighbours therefore never lands in a single task as a whole.
+
+From round 2 on, only vertices with a neighbour whose label changed in the
+previous round vote again. Every other vertex would get exactly the votes it
+got before, so it keeps its label. When few labels changed, the changed
+vertices are broadcast and found among the arcs without shuffling them.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
-from graphloom.iteration import RoundStore
+from graphloom.iteration import RoundStore, bounded_broadcast
 from graphloom.operators.structure import vertex_arcs
 
 
@@ -38,8 +43,15 @@ def neighbor_label_mode(graph: Graph) -> DataFrame:
     return vote(arcs, graph.vertices.select("id", F.col("id").alias("label")))
 
 
-def _step(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    winners = vote(arcs, labels).select("id", F.col("label").alias("winner"))
+def _voters(arcs: DataFrame, labels: DataFrame, changed: int | None) -> DataFrame:
+    """Arcs of the vertices that have a neighbour whose label just changed."""
+    moved = bounded_broadcast(labels.filter(F.col("changed")).select(F.col("id").alias("nbr")), changed)
+    affected = arcs.join(moved, "nbr", "left_semi").select("id").distinct()
+    return arcs.join(affected, "id", "left_semi")
+
+
+def _step(labels: DataFrame, voters: DataFrame) -> DataFrame:
+    winners = vote(voters, labels).select("id", F.col("label").alias("winner"))
     joined = labels.select("id", F.col("label").alias("old")).join(winners, "id", "left")
     label = F.coalesce(F.col("winner"), F.col("old"))
     return joined.select("id", label.alias("label"), (label != F.col("old")).alias("changed"))
@@ -68,8 +80,9 @@ def label_propagation(
         saved = store.save("labels", 0, start, changed="changed")
     labels, round_no, changed = saved.frame, saved.round, saved.changed
     while round_no < max_iter and not (stop_when_stable and round_no > 0 and changed == 0):
+        voters = arcs if round_no == 0 else _voters(arcs, labels, changed)
         round_no += 1
-        saved = store.save("labels", round_no, _step(arcs, labels), changed="changed")
+        saved = store.save("labels", round_no, _step(labels, voters), changed="changed")
         labels, changed = saved.frame, saved.changed
     return labels.select("id", "label")
 

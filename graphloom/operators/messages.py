@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
-from graphloom.iteration import RoundStore
+from graphloom.iteration import RoundStore, bounded_broadcast
 
 
 def aggregate_messages(
@@ -76,8 +76,10 @@ def propagate(
     receiver merges the values it gets with ``merge`` and replaces its own by
     ``update(old, merged)``. With ``changed_only`` only vertices whose value
     changed in the previous round send; that is exact when ``update`` is
-    monotone, as ``least`` with ``min`` is. Rounds stop when nothing changes or
-    after ``max_rounds``. Returns ``(id, value)`` for every vertex.
+    monotone, as ``least`` with ``min`` is. A small set of senders is
+    broadcast, so late rounds scan the arcs in place instead of shuffling
+    them. Rounds stop when nothing changes or after ``max_rounds``. Returns
+    ``(id, value)`` for every vertex.
     """
     spark = graph.vertices.sparkSession
     store = store or RoundStore.fresh(spark, "propagate")
@@ -89,7 +91,7 @@ def propagate(
         saved = store.save("values", 0, start, changed="changed")
     values, round_no, changed = saved.frame, saved.round, saved.changed
     while changed and (max_rounds is None or round_no < max_rounds):
-        senders = values.filter(F.col("changed")) if changed_only else values
+        senders = bounded_broadcast(values.filter(F.col("changed")), changed) if changed_only else values
         received = (
             senders.select(F.col("id").alias("src"), "value")
             .join(arcs, "src")

@@ -3,8 +3,10 @@
 The state holds one row per reached ``(source, id)`` pair only, so many sources
 cost no more than the vertices they actually reach. In each round only the
 pairs improved in the previous round relax their out-edges; the best candidate
-per target is kept when it is strictly shorter. Parallel edges are reduced to
-their cheapest usable weight once, before the loop.
+per target is kept when it is strictly shorter. A frontier of at most
+``BROADCAST_ROWS`` rows (counted when the round was written) is broadcast, so
+such a round reads the edges in place instead of shuffling them. Parallel
+edges are reduced to their cheapest usable weight once, before the loop.
 
 Without a negative cycle every distance is final after ``n - 1`` rounds, so a
 pair still improving in round ``n`` proves a reachable negative cycle and the
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphloom.graph import Graph
-from graphloom.iteration import RoundStore
+from graphloom.iteration import RoundStore, bounded_broadcast
 from graphloom.operators.structure import INFINITY, usable_weight
 
 
@@ -81,7 +83,9 @@ def multi_source_distances(
                 f"distances still improve after {round_no} rounds on {limit} vertices: "
                 "a negative cycle is reachable from a source"
             )
-        frontier = state.filter(F.col("changed")).select("source", F.col("id").alias("src"), "distance")
+        frontier = bounded_broadcast(
+            state.filter(F.col("changed")).select("source", F.col("id").alias("src"), "distance"), changed
+        )
         candidates = (
             frontier.join(edges, "src")
             .groupBy("source", F.col("dst").alias("id"))
