@@ -10,10 +10,13 @@ The vote is two aggregations that both combine on the map side: votes per
 ``(vertex, label)``, then the best ``(-votes, label)`` per vertex. A hub with
 many neighbours therefore never lands in a single task as a whole.
 
-From round 2 on, only vertices with a neighbour whose label changed in the
-previous round vote again. Every other vertex would get exactly the votes it
-got before, so it keeps its label. When few labels changed, the changed
-vertices are broadcast and found among the arcs without shuffling them.
+Once few labels change (at most a tenth of the vertices, and few enough to
+broadcast), only vertices with a neighbour whose label changed in the previous
+round vote again. Every other vertex would get exactly the votes it got
+before, so it keeps its label. The changed vertices and then the affected
+ones are counted and broadcast, so such a round filters the arcs in place and
+shuffles only the arcs of the voters; any larger round votes in full. No round
+shuffles the arcs more than once.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
-from graphloom.iteration import RoundStore, bounded_broadcast
+from graphloom.iteration import BROADCAST_ROWS, RoundStore
 from graphloom.operators.structure import vertex_arcs
 
 
@@ -43,11 +46,28 @@ def neighbor_label_mode(graph: Graph) -> DataFrame:
     return vote(arcs, graph.vertices.select("id", F.col("id").alias("label")))
 
 
-def _voters(arcs: DataFrame, labels: DataFrame, changed: int | None) -> DataFrame:
-    """Arcs of the vertices that have a neighbour whose label just changed."""
-    moved = bounded_broadcast(labels.filter(F.col("changed")).select(F.col("id").alias("nbr")), changed)
+# Vote again only among neighbours of changed labels when at most this share
+# of all vertices changed.
+ACTIVE_SHARE = 0.1
+
+
+def _small(rows: int | None, total: int) -> bool:
+    return rows is not None and rows <= BROADCAST_ROWS and rows <= ACTIVE_SHARE * total
+
+
+def _voters(arcs: DataFrame, labels: DataFrame, changed: int | None, total: int) -> DataFrame:
+    """The arcs that must vote this round.
+
+    All arcs, unless few labels changed; then only the arcs of vertices with a
+    neighbour whose label changed, provided those vertices are few as well.
+    """
+    if not _small(changed, total):
+        return arcs
+    moved = F.broadcast(labels.filter(F.col("changed")).select(F.col("id").alias("nbr")))
     affected = arcs.join(moved, "nbr", "left_semi").select("id").distinct()
-    return arcs.join(affected, "id", "left_semi")
+    if not _small(affected.count(), total):
+        return arcs
+    return arcs.join(F.broadcast(affected), "id", "left_semi")
 
 
 def _step(labels: DataFrame, voters: DataFrame) -> DataFrame:
@@ -79,8 +99,13 @@ def label_propagation(
         start = graph.vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
         saved = store.save("labels", 0, start, changed="changed")
     labels, round_no, changed = saved.frame, saved.round, saved.changed
+    total = None
     while round_no < max_iter and not (stop_when_stable and round_no > 0 and changed == 0):
-        voters = arcs if round_no == 0 else _voters(arcs, labels, changed)
+        if round_no == 0:
+            voters = arcs
+        else:
+            total = labels.count() if total is None else total
+            voters = _voters(arcs, labels, changed, total)
         round_no += 1
         saved = store.save("labels", round_no, _step(labels, voters), changed="changed")
         labels, changed = saved.frame, saved.changed

@@ -47,7 +47,19 @@ def test_matches_synchronous_vote(spark, graph_of, seed, stop_when_stable):
     edges += [(i, i + 1) for i in range(50, 65)] + [(3, 3), edges[0]]
     vertices = sorted({v for e in edges for v in e} | {99})
     g = graph_of(edges, vertices=vertices)
-    for rounds in (1, 2, 4, 7):
+    for rounds in (1, 2, 4, 7, 12):
         store = RoundStore.fresh(spark, "votes")
         got = rows(communities.label_propagation(g, max_iter=rounds, stop_when_stable=stop_when_stable, store=store))
         assert got == brute_force_labels(edges, vertices, rounds, stop_when_stable), rounds
+
+
+def test_subset_vote_in_every_round_matches(spark, graph_of, monkeypatch):
+    monkeypatch.setattr(communities, "ACTIVE_SHARE", 1.0)
+    rng = random.Random(21)
+    edges = [(rng.randrange(30), rng.randrange(30)) for _ in range(50)] + [(i, i + 1) for i in range(40, 60)]
+    vertices = sorted({v for e in edges for v in e})
+    g = graph_of(edges, vertices=vertices)
+    for rounds, stop in ((3, False), (6, True), (9, False)):
+        store = RoundStore.fresh(spark, "votes-subset")
+        got = rows(communities.label_propagation(g, max_iter=rounds, stop_when_stable=stop, store=store))
+        assert got == brute_force_labels(edges, vertices, rounds, stop), rounds
