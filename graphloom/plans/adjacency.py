@@ -39,3 +39,12 @@ def simrank_adjacency_job(
     store = RoundStore.keyed(spark, "simrank_adjacency", content_key((decay, iterations), lines))
     pieces = adjacency.owner_pieces(lines, on_malformed="drop")
     return similarity.simrank_adjacency(pieces, decay, iterations, store=store)
+
+
+# Similar owners kept per owner.
+TOP_K = 5
+
+
+def simrank_adjacency_top_similar_job(spark: SparkSession, files: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most similar other owners of every owner under the text variant."""
+    return similarity.top_similar(simrank_adjacency_job(spark, files), k)
