@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,14 +94,18 @@ class RoundStore:
         """Write ``frame`` as round ``round_no`` of ``name`` and read it back.
 
         ``changed`` names a boolean column; the number of true rows is counted
-        on the written table and recorded with the round.
+        by the write job itself, as an observed metric, and recorded with the
+        round. Spark counts a metric once per finished task, so retried tasks
+        do not count twice.
         """
         path = f"{self.folder}/{name}-{round_no:06d}-{uuid.uuid4().hex[:12]}"
+        observation = None
+        if changed is not None:
+            observation = Observation(f"{name}-{round_no}-changed-{uuid.uuid4().hex[:8]}")
+            frame = frame.observe(observation, F.count_if(F.col(changed)).alias("changed"))
         frame.write.parquet(path)
         written = self.spark.read.parquet(path)
-        n_changed = None
-        if changed is not None:
-            n_changed = written.filter(F.col(changed)).count()
+        n_changed = int(observation.get["changed"]) if observation is not None else None
         entry = self.spark.createDataFrame([(name, round_no, path, n_changed)], _MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
         return Saved(round_no, written, n_changed)
