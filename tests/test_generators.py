@@ -7,7 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from graphloom.plans.generated import lognormal_degree_distribution_job
 from graphloom.sources.generators import lognormal_degree_counts, lognormal_edges, lognormal_graph
+from graphloom.sources.tables import read_table
 
 MU, SIGMA = 4.0, 1.3
 
@@ -43,3 +45,13 @@ def test_same_seed_same_graph_any_partitioning(spark):
     b = lognormal_edges(spark, 500, 5).repartition(7)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert lognormal_edges(spark, 500, 6).exceptAll(a).count() > 0
+
+
+def test_degree_distribution_job_covers_every_generated_vertex(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    n = read_table(spark, folder, "net_vertices").count()
+    got = lognormal_degree_distribution_job(spark, folder).collect()
+    assert [r["degree"] for r in got] == sorted(r["degree"] for r in got)
+    assert sum(r["vertices"] for r in got) == n
+    assert sum(r["fraction"] for r in got) == pytest.approx(1.0)
+    assert max(r["degree"] for r in got) < n
