@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from graphloom.plans.generated import lognormal_degree_distribution_job
+from graphloom.plans.generated import lognormal_degree_distribution_job, lognormal_shortest_paths_job
 from graphloom.sources.generators import lognormal_degree_counts, lognormal_edges, lognormal_graph
 from graphloom.sources.tables import read_table
 
@@ -55,3 +55,20 @@ def test_degree_distribution_job_covers_every_generated_vertex(spark, data_dir):
     assert sum(r["vertices"] for r in got) == n
     assert sum(r["fraction"] for r in got) == pytest.approx(1.0)
     assert max(r["degree"] for r in got) < n
+
+
+def test_lognormal_hop_distances_match_breadth_first_search(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    n = read_table(spark, folder, "net_vertices").count()
+    got = {r["id"]: r["distance"] for r in lognormal_shortest_paths_job(spark, folder, seed=5, source=1).collect()}
+    out = {}
+    for r in lognormal_edges(spark, n, 5).select("src", "dst").collect():
+        out.setdefault(r["src"], []).append(r["dst"])
+    hops, queue = {1: 0}, [1]
+    for v in queue:
+        for w in out.get(v, []):
+            if w not in hops:
+                hops[w] = hops[v] + 1
+                queue.append(w)
+    assert set(got) == set(range(n))
+    assert got == {v: float(hops.get(v, math.inf)) for v in range(n)}
