@@ -7,7 +7,9 @@ nothing and every vertex reached by a walk is also reached from a positive
 diagonal pair. A round is two equi-join hops, ``(a, b) -> (x, b)`` then
 ``(x, b) -> (x, y)``, each followed by a sum that combines map-side, so a round
 touches at most ``2 * pairs * degree`` rows and never materialises the
-``m^2`` product graph.
+``m^2`` product graph. Each arc carries the divisor of its target, attached
+once per job, so the divisors travel with the hops instead of being joined
+to every round's pair table.
 
 By default a pair is in the new state only when some state pair reaches it, so
 a vertex without in-edges loses ``s(v, v) = 1`` after round 1. With
@@ -39,19 +41,21 @@ def simrank_rounds(
     ``divisors`` holds ``(id, d)``, ``start`` the round-0 ``(a, b, score)``
     rows and ``diagonal`` the ``(id)`` rows pinned to 1 each round, if any.
     """
+    hops = store.table(
+        "arcs_with_divisors",
+        lambda: arcs.join(divisors.select(F.col("id").alias("dst"), "d"), "dst").select("src", "dst", "d"),
+    )
     saved = store.latest("scores")
     if saved is None:
         saved = store.save("scores", 0, start)
     scores, round_no = saved.frame, saved.round
-    first_hop = arcs.select(F.col("src").alias("a"), F.col("dst").alias("x"))
-    second_hop = arcs.select(F.col("src").alias("b"), F.col("dst").alias("y"))
-    dx = divisors.select(F.col("id").alias("x"), F.col("d").alias("dx"))
-    dy = divisors.select(F.col("id").alias("y"), F.col("d").alias("dy"))
+    first_hop = hops.select(F.col("src").alias("a"), F.col("dst").alias("x"), F.col("d").alias("dx"))
+    second_hop = hops.select(F.col("src").alias("b"), F.col("dst").alias("y"), F.col("d").alias("dy"))
     while round_no < iterations:
-        half = scores.join(first_hop, "a").groupBy("x", "b").agg(F.sum("score").alias("score"))
-        full = half.join(second_hop, "b").groupBy("x", "y").agg(F.sum("score").alias("total"))
+        half = scores.join(first_hop, "a").groupBy("x", "dx", "b").agg(F.sum("score").alias("score"))
+        full = half.join(second_hop, "b").groupBy("x", "dx", "y", "dy").agg(F.sum("score").alias("total"))
         product = F.col("dx") * F.col("dy")
-        scored = full.join(dx, "x").join(dy, "y").select(
+        scored = full.select(
             F.col("x").alias("a"),
             F.col("y").alias("b"),
             F.when(F.col("x") == F.col("y"), F.lit(1.0))
