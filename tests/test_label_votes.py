@@ -63,3 +63,17 @@ def test_subset_vote_in_every_round_matches(spark, graph_of, monkeypatch):
         store = RoundStore.fresh(spark, "votes-subset")
         got = rows(communities.label_propagation(g, max_iter=rounds, stop_when_stable=stop, store=store))
         assert got == brute_force_labels(edges, vertices, rounds, stop), rounds
+
+
+@pytest.mark.parametrize("share", [0.1, 1.0])
+def test_resumed_run_equals_fresh_run(spark, graph_of, monkeypatch, share):
+    monkeypatch.setattr(communities, "ACTIVE_SHARE", share)
+    rng = random.Random(33)
+    edges = [(rng.randrange(25), rng.randrange(25)) for _ in range(40)] + [(i, i + 1) for i in range(30, 48)]
+    g = graph_of(edges)
+    store = RoundStore.fresh(spark, "votes-resume")
+    communities.label_propagation(g, max_iter=3, stop_when_stable=False, store=store)
+    resumed = rows(communities.label_propagation(g, max_iter=8, stop_when_stable=False, store=store))
+    assert store.latest("labels").round == 8
+    fresh = rows(communities.label_propagation(g, max_iter=8, stop_when_stable=False))
+    assert resumed == fresh
