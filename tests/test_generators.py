@@ -1,4 +1,4 @@
-"""The log-normal generator against the law it draws from."""
+"""The log-normal generator against the law it draws from, and its jobs against plain checks."""
 
 from __future__ import annotations
 
