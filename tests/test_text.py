@@ -12,7 +12,7 @@ from graphloom.functions.text import split_lines, split_pieces, split_tokens
 
 
 def java_split(text: str, sep: str) -> list[str]:
-    """Reference: Java String.split with a one-character literal separator."""
+    """Plain model of Java String.split with a one-character literal separator."""
     if text == "":
         return [""]
     parts = text.split(sep)
@@ -22,7 +22,7 @@ def java_split(text: str, sep: str) -> list[str]:
 
 
 def hadoop_lines(text: str) -> list[str]:
-    """Reference: lines cut at CRLF, CR or LF; a final break adds no line."""
+    """Plain model of line splitting: lines cut at CRLF, CR or LF; a final break adds no line."""
     parts = re.split(r"\r\n|\r|\n", text)
     if parts and parts[-1] == "":
         parts.pop()
