@@ -12,8 +12,9 @@ vertices. Propagating the minimum id one hop per round would instead take as
 many rounds as the component's diameter.
 
 Each step is an aggregation by vertex (a minimum, combined on the map side)
-joined back to the links of that vertex, so a hub vertex reaches the shuffle as
-one partial minimum per task; AQE splits its join partition when it is skewed.
+joined back to the links of that vertex. The minima are stored as a table before
+the join, so both join sides come straight from a shuffle and AQE can split the
+partition of a hub, which star rounds create by design.
 Every round is written to a ``RoundStore``, which cuts the lineage and lets a
 restarted job continue from its last round.
 """
@@ -35,19 +36,19 @@ def _canonical_links(graph: Graph) -> DataFrame:
     ).distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, store: RoundStore) -> DataFrame:
     """Link every larger neighbour ``v`` of ``u`` to the minimum of ``u``'s closed neighbourhood."""
     both = links.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         links.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    smallest = store.spill("large-star", both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
     out = both.filter(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     return out.distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, store: RoundStore) -> DataFrame:
     """Link every vertex and all of its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("src").agg(F.min("dst").alias("m"))
+    smallest = store.spill("small-star", links.groupBy("src").agg(F.min("dst").alias("m")))
     to_min = (
         links.join(smallest, "src")
         .filter(F.col("dst") != F.col("m"))
@@ -90,7 +91,8 @@ def connected_components(graph: Graph, store: RoundStore | None = None) -> DataF
     links, round_no = saved.frame, saved.round
     while _not_star_forest(links) > 0:
         round_no += 1
-        links = store.save("links", round_no, _small_star(_large_star(links))).frame
+        links = store.spill("links-large-star", _large_star(links, store))
+        links = store.save("links", round_no, _small_star(links, store)).frame
     parent = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     return (
         graph.vertices.select("id")
