@@ -38,8 +38,8 @@ def seeded(n: int, seed: int) -> np.ndarray:
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+LOWER = np.arange(256)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 class Alphabet:
@@ -47,7 +47,7 @@ class Alphabet:
 
     def __init__(self, separates: np.ndarray):
         self.separates = separates
-        self.codes = np.where(separates, _U64(0), seeded(256, 11)[_LOWER])
+        self.codes = np.where(separates, _U64(0), seeded(256, 11)[LOWER])
 
 
 SPACED = Alphabet(IS_SPACE)
@@ -55,14 +55,15 @@ SPACED = Alphabet(IS_SPACE)
 LETTERS = Alphabet(np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)]))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers_of(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n - 1``, modulo 2 ** 64."""
     factors = np.full(n, base, _U64)
     factors[0] = 1
     return np.multiply.accumulate(factors)
 
 
-_POWERS = _powers(_BASE, PIECE_BYTES)
-_INVERSES = _powers(pow(_BASE, -1, 1 << 64), PIECE_BYTES)
+_POWERS = powers_of(_BASE, PIECE_BYTES)
+_INVERSES = powers_of(pow(_BASE, -1, 1 << 64), PIECE_BYTES)
 
 
 def utf8_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +121,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet = SPACE
             e = np.flatnonzero(word & (follows | fresh[1:])) + 1
             powers, inverses = _POWERS, _INVERSES
             if len(piece) > PIECE_BYTES:  # one word longer than a piece
-                powers = _powers(_BASE, len(piece))
-                inverses = _powers(pow(_BASE, -1, 1 << 64), len(piece))
+                powers = powers_of(_BASE, len(piece))
+                inverses = powers_of(pow(_BASE, -1, 1 << 64), len(piece))
             sums = np.add.reduceat(alphabet.codes[piece] * powers[: len(piece)], s)
             hashes.append(mix64(sums * inverses[s]))
             starts.append(s + start)

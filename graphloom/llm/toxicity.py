@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,6 +192,18 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trai
     return SentenceModel(np.array(row["features"], np.uint32), np.array(row["weights"], np.float64), row["bias"])
 
 
+def score_texts(column: pa.Array, model: SentenceModel) -> tuple[np.ndarray, list[list[str]]]:
+    """Each text's score, and its sentences that score at least one half."""
+    data, offsets = utf8_buffer(column)
+    features, sentence, owner, first = sentence_features(data, offsets)
+    scores = model.score(features, sentence, len(owner))
+    found: list[list[str]] = [[] for _ in range(len(column))]
+    for s in np.flatnonzero(scores >= SENTENCE_THRESHOLD).tolist():
+        end = int(first[s + 1]) if s + 1 < len(first) and owner[s + 1] == owner[s] else int(offsets[owner[s] + 1])
+        found[owner[s]].append(data[first[s] : end].tobytes().decode("utf-8", "replace").strip())
+    return noisy_or(scores, owner, len(column)), found
+
+
 def score_documents(docs: DataFrame, model: SentenceModel, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, score, predicted, offending)`` for every row of ``docs``.
 
@@ -203,14 +216,7 @@ def score_documents(docs: DataFrame, model: SentenceModel, threshold: float = TH
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
-                data, offsets = utf8_buffer(part.column(1))
-                features, sentence, owner, first = sentence_features(data, offsets)
-                scores = shared.value.score(features, sentence, len(owner))
-                whole = noisy_or(scores, owner, part.num_rows)
-                found: list[list[str]] = [[] for _ in range(part.num_rows)]
-                for s in np.flatnonzero(scores >= SENTENCE_THRESHOLD).tolist():
-                    end = int(first[s + 1]) if s + 1 < len(first) and owner[s + 1] == owner[s] else int(offsets[owner[s] + 1])
-                    found[owner[s]].append(data[first[s] : end].tobytes().decode("utf-8", "replace").strip())
+                whole, found = score_texts(part.column(1), shared.value)
                 columns = [part.column(0), pa.array(whole), pa.array((whole >= threshold).astype(np.int32)), pa.array(found, pa.list_(pa.string()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "predicted", "offending"])
 
@@ -218,6 +224,18 @@ def score_documents(docs: DataFrame, model: SentenceModel, threshold: float = TH
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, predicted int, offending array<string>")
 
 
+def without_toxic(docs: DataFrame, model: SentenceModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all columns and without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        parts = [texts.iloc[a : a + 128] for a in range(0, len(texts), 128)]
+        return pd.Series(np.concatenate([score_texts(pa.array(p, pa.string(), from_pandas=True), shared.value)[0] for p in parts]))
+
+    return docs.filter(score("text") < threshold)
+
+
 def held_out(column: str = "doc_id") -> Column:
     """A third of all documents, by the checksum of the id; these never train a model."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % 3 == 1
