@@ -13,9 +13,9 @@ reaches a threshold; a document's component is everything reachable over links.
    it has members.
 4. A pair's similarity is estimated by counting equal signature positions with
    bit operations, corrected for minima that agree in four bits by chance.
-   Pairs far below the threshold go; the others are confirmed on the full
-   shingle sets of the whole texts.
-5. Confirmed links give components. A link that step 3 did not try can only
+   Pairs far below the threshold go. Of the others the three most similar of
+   each member are confirmed first, on the full shingle sets of the whole texts.
+5. Confirmed links give components. A link that was not tried yet can only
    matter between two components that still share a bucket, so those pairs are
    tried last, members of different components only.
 
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
@@ -44,6 +44,8 @@ BAND_ROWS = 3
 BANDS = MINIMA // BAND_ROWS
 # Estimated similarity below this share of the threshold is not confirmed.
 ESTIMATE_SHARE = 0.56
+# Pairs of each member that are confirmed before the first components are built.
+FIRST_PAIRS = 3
 # Shingles hashed at a time, so that the working arrays stay in a core's cache.
 _BLOCK = 1 << 16
 
@@ -173,14 +175,20 @@ def near_duplicates(
     shared = stored(members.join(pivots, "bucket"), "shared-buckets")
     planes = classes.select("id", "planes")
     least = percent / 100 * ESTIMATE_SHARE
+    similarity = estimated_similarity(F.col("planes_id"), F.col("planes_pivot"))
+    closest = Window.partitionBy("id").orderBy(F.desc("similarity"), "pivot")
     pairs = stored(
         shared.filter(F.col("id") != F.col("pivot"))
-        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        .select("id", "pivot")
         .distinct()
-        .join(planes.select(F.col("id").alias("a"), F.col("planes").alias("planes_a")), "a")
-        .join(planes.select(F.col("id").alias("b"), F.col("planes").alias("planes_b")), "b")
-        .filter(estimated_similarity(F.col("planes_a"), F.col("planes_b")) >= least)
-        .select("a", "b"),
+        .join(planes.withColumnRenamed("planes", "planes_id"), "id")
+        .join(planes.select(F.col("id").alias("pivot"), F.col("planes").alias("planes_pivot")), "pivot")
+        .select("id", "pivot", similarity.alias("similarity"))
+        .filter(F.col("similarity") >= least)
+        .withColumn("place", F.row_number().over(closest))
+        .filter(F.col("place") <= FIRST_PAIRS)
+        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        .distinct(),
         "candidate-pairs",
     )
     wanted = stored(texts.join(shared.select("id").distinct(), "id", "left_semi"), "candidate-texts")

@@ -109,7 +109,7 @@ class QualityModel:
         """Log-odds of good quality in either view."""
         by_text = self.text_weights[self.text_indices(text)].sum(axis=1) + self.text_weights[-1]
         by_metadata = self.metadata_weights[metadata].sum(axis=1) + self.metadata_weights[-1]
-        return by_text, by_metadata
+        return np.clip(by_text, -10, 10), np.clip(by_metadata, -10, 10)
 
     def combined(self, by_text: np.ndarray, by_metadata: np.ndarray) -> np.ndarray:
         return _sigmoid(by_text * self.combination[0] + by_metadata * self.combination[1] + self.combination[2])
@@ -124,7 +124,7 @@ def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> Qual
     if len(np.unique(labels[known])) < 2:
         model.text_weights[-1] = 5.0 if not len(known) or labels[known[0]] == 1 else -5.0
         return model
-    judged, taught = known[::4], np.setdiff1d(known, known[::4])
+    judged = np.random.default_rng(1).permutation(known)[::4]
     indices = model.text_indices(text)
     lessons = {"text": labels.copy(), "metadata": labels.copy()}
     for view in lessons.values():
@@ -141,12 +141,12 @@ def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> Qual
             chosen = open_rows[np.argsort(-sure[open_rows], kind="stable")[:HANDED_OVER]]
             lessons[pupil][chosen] = odds[chosen] > 0
     odds = np.column_stack([*model.views(text[judged], metadata[judged]), np.ones(len(judged))])
-    weights = np.array([1.0, 0.0, 0.0])
-    for _ in range(50):  # Newton's method for a logistic regression with three weights
-        p = _sigmoid(odds @ weights)
-        slope = odds.T @ (p - labels[judged]) + 0.1 * weights
-        weights = weights - np.linalg.solve(odds.T @ (odds * (p * (1 - p))[:, None]) + 0.1 * np.eye(3), slope)
-    model.combination = weights if np.isfinite(weights).all() and weights[0] > 0 else np.array([1.0, 0.0, 0.0])
+    weights, squares = np.array([1.0, 0.0, 0.0]), np.full(3, 1e-6)
+    for _ in range(500):
+        slope = odds.T @ (_sigmoid(odds @ weights) - labels[judged]) / len(judged) + 1e-3 * weights
+        squares += slope**2
+        weights = weights - 0.1 * slope / np.sqrt(squares)
+    model.combination = weights
     return model
 
 
@@ -186,15 +186,14 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
         rows = sorted(r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
         text = np.array([r[1] for r in rows]).reshape(len(rows), N_TEXT_FEATURES)
         metadata = np.array([r[2] for r in rows], np.int64).reshape(len(rows), 4)
-        if len(rows):
-            model = co_train(text, metadata, np.array([r[3] for r in rows]))
-        else:
-            model = co_train(np.zeros((1, N_TEXT_FEATURES)), np.zeros((1, 4), np.int64), np.array([-1]))
+        model = co_train(text, metadata, np.array([r[3] for r in rows]))
         parts = (model.edges.ravel(), model.text_weights, model.metadata_weights, model.combination)
         yield pa.RecordBatch.from_arrays([pa.array([p.tolist()], pa.list_(pa.float64())) for p in parts], names=["a", "b", "c", "d"])
 
-    row = described.repartition(1).mapInArrow(learn, "a array<double>, b array<double>, c array<double>, d array<double>").collect()[0]
-    edges, text_weights, metadata_weights, combination = (np.array(x) for x in row)
+    found = described.repartition(1).mapInArrow(learn, "a array<double>, b array<double>, c array<double>, d array<double>").collect()
+    if not found:
+        return co_train(np.zeros((1, N_TEXT_FEATURES)), np.zeros((1, 4), np.int64), np.array([-1]))
+    edges, text_weights, metadata_weights, combination = (np.array(x) for x in found[0])
     return QualityModel(edges.reshape(N_TEXT_FEATURES, BINS - 1), text_weights, metadata_weights, combination)
 
 

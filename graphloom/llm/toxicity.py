@@ -188,7 +188,10 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trai
         columns = [pa.array([model.features.tolist()], pa.list_(pa.int64())), pa.array([model.weights.tolist()], pa.list_(pa.float64())), pa.array([model.bias])]
         yield pa.RecordBatch.from_arrays(columns, names=["features", "weights", "bias"])
 
-    row = sample.repartition(1).mapInArrow(learn, "features array<long>, weights array<double>, bias double").collect()[0]
+    found = sample.repartition(1).mapInArrow(learn, "features array<long>, weights array<double>, bias double").collect()
+    if not found:
+        return fit([], [], np.zeros(0, np.int64))
+    row = found[0]
     return SentenceModel(np.array(row["features"], np.uint32), np.array(row["weights"], np.float64), row["bias"])
 
 
