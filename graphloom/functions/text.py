@@ -44,7 +44,7 @@ def split_pieces(text: Column, sep: str = " ") -> Column:
     none; null gives none.
     """
     pattern = _literal(sep)
-    trimmed = F.regexp_replace(text, f"{pattern}+\\z", "")
+    trimmed = F.rtrim(text, F.lit(sep))
     return (
         F.when(text.isNull(), empty_strings())
         .when(text == "", F.array(F.lit("")))

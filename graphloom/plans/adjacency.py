@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphloom.iteration import RoundStore
 from graphloom.operators import similarity
-from graphloom.session import content_key
+from graphloom.session import content_key, fresh_folder
 from graphloom.sources import adjacency
 from graphloom.sources.tables import read_table
 
@@ -18,12 +18,10 @@ ITERATIONS = 10
 def quarantine_adjacency_lines_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Malformed stored adjacency lines with their reason.
 
-    With ``output`` the quarantine is also written there as a table.
+    The quarantine is written as a table to ``output``, a fresh folder by default.
     """
     lines = read_table(spark, folder, "adjacency_lines").select("value")
-    if output is not None:
-        return adjacency.write_quarantine(lines, output)
-    return adjacency.malformed_lines(lines)
+    return adjacency.write_quarantine(lines, output or fresh_folder(spark, "malformed_lines"))
 
 
 def read_adjacency_job(spark: SparkSession, files: str) -> DataFrame:

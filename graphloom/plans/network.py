@@ -35,8 +35,7 @@ def vertex_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_from_edges_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct directed edges with the number of raw rows carrying each."""
-    graph = Graph.from_edges(network_edges(spark, folder))
-    return structure.edge_multiplicity(graph)
+    return structure.edge_multiplicity(network_graph(spark, folder))
 
 
 def dedupe_edges_job(spark: SparkSession, folder: str) -> DataFrame:
