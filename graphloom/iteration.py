@@ -110,17 +110,6 @@ class RoundStore:
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
         return Saved(round_no, written, n_changed)
 
-    def spill(self, name: str, frame: DataFrame) -> DataFrame:
-        """Write a step inside a round as a table and read it back, without recording it.
-
-        Spark splits a skewed join only when both sides come straight from a
-        shuffle. An aggregate joined on its own key does not, unless it is
-        stored first.
-        """
-        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
-        frame.write.parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
-
     def table(self, name: str, build) -> DataFrame:
         """A loop-invariant input, written once and reused on restart."""
         saved = self.latest(name)
