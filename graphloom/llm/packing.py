@@ -33,13 +33,17 @@ END_ID = 1
 GROUP_PIECES = 40_000
 # Words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+# A control character that stands between new words, so that many are tokenised as one text.
+MARK = "\x01"
+JOINED_WORDS = 64
 
 
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that never joins words across white space.
 
     Every distinct word is tokenised once and remembered, so a frequent word
-    costs one lookup.
+    costs one lookup. New words go to the tokenizer many at a time, as one text
+    with a mark between them.
     """
 
     def __init__(self, definition: str):
@@ -47,15 +51,30 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._mark = self._tokenizer.encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self._slots: dict[int, int] = {}
-        self._ids: list[np.ndarray] = []
+        self._ids = np.zeros(0, np.uint32)
+        self._bounds = np.zeros(1, np.int64)  # word i has the ids from bound i to bound i + 1
+
+    def _tokenise(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in a row, and how many each word has."""
+        if len(self._mark) == 1:
+            texts = [f" {MARK} ".join([*words[i : i + JOINED_WORDS], ""]) for i in range(0, len(words), JOINED_WORDS)]
+            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+            marks = np.flatnonzero(ids == self._mark[0])
+            if len(marks) == len(words):
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        # A word holds the mark itself, or the tokenizer has no single id for it.
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return np.concatenate([np.array(e.ids, np.uint32) for e in encoded]), np.array([len(e.ids) for e in encoded], np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
-        if len(self._ids) > REMEMBERED_WORDS:
+        if len(self._slots) > REMEMBERED_WORDS:
             self._forget()
         data, offsets = utf8_buffer(column)
         words = hash_words(data, offsets)
@@ -68,19 +87,17 @@ class WordTokenizer:
             raw = data.tobytes()
             at = first[unseen]
             fresh = [raw[a:b].decode("utf-8") for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-            base = len(self._ids)
-            encoded = self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            self._ids.extend(np.array(e.ids, np.uint32) for e in encoded)
-            self._slots.update(zip(distinct[unseen].tolist(), range(base, len(self._ids))))
-            slots[unseen] = np.arange(base, len(self._ids))
-        pieces = [self._ids[s] for s in slots.tolist()]
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        flat = np.concatenate(pieces)
-        lengths = sizes[which]
+            ids, sizes = self._tokenise(fresh)
+            slots[unseen] = np.arange(len(self._slots), len(self._slots) + len(fresh))
+            self._slots.update(zip(distinct[unseen].tolist(), slots[unseen].tolist()))
+            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(sizes)])
+            self._ids = np.concatenate([self._ids, ids])
+        slots = slots[which]
+        starts = self._bounds[slots]
+        lengths = self._bounds[slots + 1] - starts
         ends = np.cumsum(lengths)
-        gather = np.arange(int(ends[-1])) + np.repeat(starts[which] - (ends - lengths), lengths)
-        return flat[gather], np.concatenate([[0], ends])[words.offsets]
+        gather = np.arange(int(ends[-1])) + np.repeat(starts - (ends - lengths), lengths)
+        return self._ids[gather], np.concatenate([[0], ends])[words.offsets]
 
 
 def token_pieces(

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from graphloom.llm import decontamination, domain_ratio, lattice, near_dedup, packing, repeated_spans
@@ -170,3 +171,17 @@ def test_empty_tables(spark):
     assert domain_ratio.judge_documents(none, domain_ratio.log_ratios(none, none)).count() == 0
     assert lattice.score_documents(none, [(b"a", -1.0)], none["doc_id"] > 0).count() == 0
     assert decontamination.benchmark_leaks(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_words_tokenised_together_have_the_ids_of_the_whole_text():
+    # Made-up texts with the control character that the tokenizer joins new words by.
+    from tokenizers import Tokenizer
+
+    definition = packing.word_tokenizer_json()
+    whole = Tokenizer.from_str(definition)
+    texts = ["plain new words, twice words", "a \x01 b\x01c \x01", "", None, "Don't ΣΑΣ é", "\x01\x01 x", "   "]
+    tokenizer = packing.WordTokenizer(definition)
+    for column in (texts, texts[1:2], texts):
+        ids, offsets = tokenizer.encode(pa.array(column, pa.string()))
+        for text, start, end in zip(column, offsets[:-1], offsets[1:]):
+            assert ids[start:end].tolist() == whole.encode(text or "", add_special_tokens=False).ids
