@@ -41,6 +41,18 @@ def aggregate_messages(
     return messages.groupBy("id").agg(*[agg(F.col("msg")).alias(name) for name, agg in aggregates.items()])
 
 
+def _attributed_arcs(graph: Graph, direction: str) -> DataFrame:
+    """Every edge row with its columns, as arcs ``(src, dst, ...)`` along which messages travel."""
+    if direction not in ("out", "in", "both"):
+        raise ValueError(f"unknown direction {direction!r}")
+    others = [c for c in graph.edges.columns if c not in ("src", "dst", "value")]
+    along = graph.edges.select("src", "dst", *others)
+    against = graph.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), *others)
+    if direction == "both":
+        return along.unionByName(against)
+    return along if direction == "out" else against
+
+
 def _arcs(graph: Graph, direction: str) -> DataFrame:
     """Distinct directed arcs ``(src, dst)`` along which values travel."""
     e = graph.distinct_edges().filter(F.col("src") != F.col("dst"))
@@ -69,6 +81,7 @@ def propagate(
     max_rounds: int | None = None,
     changed_only: bool = True,
     store: RoundStore | None = None,
+    message: Column | None = None,
 ) -> DataFrame:
     """Spread a vertex value along edges until it settles.
 
@@ -80,10 +93,15 @@ def propagate(
     broadcast, so late rounds scan the arcs in place instead of shuffling
     them. Rounds stop when nothing changes or after ``max_rounds``. Returns
     ``(id, value)`` for every vertex.
+
+    Without ``message`` the value itself travels, once per neighbour. With it
+    every edge row carries that expression, which may read the sender's
+    ``value`` and all edge columns (an edge column named ``value`` is hidden); a
+    null message is not sent.
     """
     spark = graph.vertices.sparkSession
     store = store or RoundStore.fresh(spark, "propagate")
-    arcs = store.table("arcs", lambda: _arcs(graph, direction))
+    arcs = store.table("arcs", lambda: (_arcs if message is None else _attributed_arcs)(graph, direction))
 
     saved = store.latest("values")
     if saved is None:
@@ -95,8 +113,10 @@ def propagate(
         received = (
             senders.select(F.col("id").alias("src"), "value")
             .join(arcs, "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(merge(F.col("value")).alias("incoming"))
+            .select(F.col("dst").alias("id"), (F.col("value") if message is None else message).alias("msg"))
+            .filter(F.col("msg").isNotNull())
+            .groupBy("id")
+            .agg(merge(F.col("msg")).alias("incoming"))
         )
         joined = values.select("id", F.col("value").alias("old")).join(received, "id", "left")
         new_value = F.when(F.col("incoming").isNull(), F.col("old")).otherwise(update(F.col("old"), F.col("incoming")))

@@ -60,6 +60,20 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return best.select(F.row_number().over(order).alias("rank"), "word", "count")
 
 
+def keywords(counts: DataFrame, texts: int, by: str, k: int = 10) -> DataFrame:
+    """``(by, rank, word, count, files, score)``: the ``k`` most characteristic words of each text.
+
+    ``counts`` has ``(by, word, count)`` and ``texts`` is the number of all texts.
+    A word scores its count times ``ln(texts / files)``, where ``files`` is the
+    number of texts with the word. Scores equal to ten digits tie, by word.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = counts.join(spread, "word").withColumn("score", F.col("count") * F.log(F.lit(float(texts)) / F.col("files")))
+    order = Window.partitionBy(by).orderBy(F.format_string("%.9e", "score").cast("double").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select(by, "rank", "word", "count", "files", "score")
+
+
 def format_counts(counts: DataFrame) -> DataFrame:
     """``value`` lines of the form ``(word,count)``."""
     return counts.select(F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("value"))

@@ -43,6 +43,11 @@ def top_words_job(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame
     return words.top_words(word_count_nonempty_job(spark, folder), k)
 
 
+def file_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words of each file that are frequent in it and rare in the other files."""
+    return words.keywords(word_count_per_file_job(spark, folder), _bodies(spark, folder).count(), "file_id")
+
+
 def tokenize_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every token with its file, line and position in the line."""
     lines = text_lines(_bodies(spark, folder), F.col("body"), keep=["file_id"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.iteration import RoundStore
-from graphloom.operators import communities, components, messages, paths, triangles
+from graphloom.operators import communities, components, messages, paths, ranking, triangles
 from graphloom.session import content_key
 from graphloom.sources.tables import network_edges, network_graph, network_vertices
 
@@ -139,3 +139,29 @@ def connected_components_job(spark: SparkSession, folder: str) -> DataFrame:
 def component_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Number of vertices in every weakly connected component."""
     return components.component_sizes(connected_components_job(spark, folder))
+
+
+def pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of importance every vertex gets from the vertices that link to it."""
+    store = network_store(spark, folder, "pagerank", (ranking.DAMPING, ranking.TOLERANCE))
+    return ranking.pagerank(network_graph(spark, folder), store=store)
+
+
+def link_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five new links for every vertex, by how many of its targets have them."""
+    return ranking.link_suggestions(Graph.from_edges(network_edges(spark, folder)))
+
+
+def influence_spread_job(spark: SparkSession, folder: str, source: int = HUB) -> DataFrame:
+    """When news from ``source`` first reaches each vertex over contacts in time order."""
+    store = network_store(spark, folder, "influence_spread", source, ("src", "dst", "observed_at"))
+    graph = Graph.from_edges(network_edges(spark, folder, ("src", "dst", "observed_at")))
+    first_contact = graph.edges.select(F.min("observed_at")).scalar()
+    reached = messages.propagate(
+        graph,
+        F.when(F.col("id") == source, first_contact),
+        direction="out",
+        message=F.when(F.col("observed_at") >= F.col("value"), F.col("observed_at")),
+        store=store,
+    )
+    return reached.filter(F.col("value").isNotNull() & (F.col("id") != source)).select("id", F.col("value").alias("reached_at"))
