@@ -1,12 +1,13 @@
 """Benchmark passages in training documents, found by q-gram filtering and banded alignment.
 
 Texts are compared by their letters: A-Z in lower case and every run of other
-ASCII characters as one space. Benchmark items are cut into overlapping segments.
-By the q-gram lemma a place that matches a segment of ``m`` characters with at
-most ``k`` edits shares at least ``m - q + 1 - k * q`` q-grams with it, on
-diagonals at most ``2 * k`` apart. So shared q-grams are counted in overlapping
-bands of diagonals, bands below that bound are ruled out for certain, and the
-others are verified by an alignment confined to the band.
+ASCII characters as one space. A document holds a passage when any window of 68
+or 128 characters of an item stands in it with few edits, wherever the window begins.
+By the q-gram lemma a place that matches ``m`` characters with at most ``k``
+edits shares at least ``m - q + 1 - k * q`` q-grams with them, on diagonals at
+most ``k`` apart. So shared q-grams are counted in overlapping bands of
+diagonals, windows below that bound are ruled out for certain, and the others
+are verified by an alignment confined to the band.
 
 The benchmark is the query set. It reaches every task in blocks of bounded size,
 and documents are never shuffled.
@@ -28,9 +29,17 @@ from graphloom.llm.scratch import stored
 from graphloom.llm.textbytes import LETTERS, mix64, utf8_buffer
 from graphloom.sources.tables import read_table
 
-Q = 12
+# Small enough that the bound of the q-gram lemma is positive for every length compared.
+Q = 10
 EDIT_SHARE = 0.07
-SEGMENT = 128
+# Lengths of the windows compared. The short one may have 4 edits, which can be characters missing at
+# its end, so 64 copied characters are enough. The long one finds passages whose edits stand close together.
+WINDOWS = (68, 128)
+LONGEST = max(WINDOWS)
+# Edits that the longest text compared may have, and so the most its diagonals drift.
+BAND = int(EDIT_SHARE * LONGEST)
+# Cost of a byte between two texts, more than any match may have.
+_BORDER = 2 * BAND
 # Items with fewer characters are too short to tell a leak from chance.
 LEAST_CHARACTERS = 32
 # Characters of benchmark text that one pass over the documents searches for.
@@ -62,99 +71,128 @@ def grams(text: np.ndarray) -> np.ndarray:
     """Hash of the ``Q`` bytes that begin at every position where so many are left."""
     if len(text) < Q:
         return np.zeros(0, np.uint64)
-    four = text[:-3].astype(np.uint64)
-    for j in range(1, 4):
-        four |= text[j : len(text) - 3 + j].astype(np.uint64) << np.uint64(8 * j)
+    two = text[:-1].astype(np.uint64) | (text[1:].astype(np.uint64) << np.uint64(8))
+    four = two[:-2] | (two[2:] << np.uint64(16))
     n = len(text) - Q + 1
-    return mix64((four[:n] | (four[4 : n + 4] << np.uint64(32))) + four[8 : n + 8] * np.uint64(0x9E3779B97F4A7C15))
+    return mix64((four[:n] | (four[4 : n + 4] << np.uint64(32))) + two[8 : n + 8] * np.uint64(0x9E3779B97F4A7C15))
+
+
+def edits_allowed(size: np.ndarray) -> np.ndarray:
+    return np.floor(EDIT_SHARE * size).astype(np.int64)
+
+
+def grams_shared(size: np.ndarray) -> np.ndarray:
+    """Least number of q-grams that ``size`` characters share with a place that matches them."""
+    return size - Q + 1 - edits_allowed(size) * Q
 
 
 class Passages:
-    """Segments of benchmark items with an index of their q-grams."""
+    """Benchmark items one after the other, with an index of their q-grams."""
 
     def __init__(self, texts: list[str | None]):
         folded, offsets = letters_only(*utf8_buffer(pa.array(texts, pa.string())))
-        self.items: list[int] = []
-        segments = []
+        kept = []
         for item, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-            text = np.trim_zeros(folded[a:b])
-            text = np.frombuffer(text.tobytes().strip(), np.uint8)
-            if len(text) < LEAST_CHARACTERS:
-                continue
-            last = max(0, len(text) - SEGMENT)
-            for start in sorted({*range(0, last, SEGMENT // 2), last}):
-                self.items.append(item)
-                segments.append(text[start : start + SEGMENT])
-        self.sizes = np.array([len(s) for s in segments], np.int64)
-        self.edits = np.floor(EDIT_SHARE * self.sizes).astype(np.int64)
-        self.least = np.maximum(1, self.sizes - Q + 1 - self.edits * Q)
-        self.width = 2 * int(math.floor(EDIT_SHARE * SEGMENT)) + 1
-        self.text = np.full((len(segments), SEGMENT), 255, np.uint8)
-        for i, s in enumerate(segments):
-            self.text[i, : len(s)] = s
-        found = [grams(s) for s in segments]
-        flat = np.concatenate(found) if found else np.zeros(0, np.uint64)
+            text = np.frombuffer(np.trim_zeros(folded[a:b]).tobytes().strip(), np.uint8)
+            if len(text) >= LEAST_CHARACTERS:
+                kept.append((item, text))
+        self.items = np.array([item for item, _ in kept], np.int64)
+        self.sizes = np.array([len(text) for _, text in kept], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.length = int(self.sizes.sum())
+        # Bands are kept so far apart that no window reaches from one into the next.
+        self.span = self.length + 2 * LONGEST
+        self.text = np.zeros(self.span, np.uint8)
+        self.text[: self.length] = np.concatenate([text for _, text in kept]) if kept else 0
+        self.owner = np.repeat(np.arange(len(kept)), self.sizes)
+        left = np.repeat(self.starts + self.sizes, self.sizes) - np.arange(self.length)
+        # Characters of the item from every place on; windows must not reach beyond.
+        self.left = np.zeros(self.span, np.int64)
+        self.left[: self.length] = left
+        self.whole = self.sizes < LONGEST
+        place = np.flatnonzero(left >= Q)
+        flat = grams(self.text)[place]
         order = np.argsort(flat, kind="stable")
+        self.place = place[order]
         self.keys, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
-        self.owner = np.repeat(np.arange(len(found)), [len(g) for g in found])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in found])[order] if found else np.zeros(0, np.int64)
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def bands(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(segment, first diagonal)`` of the bands of ``text`` that share enough q-grams."""
+    def candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(start, size, at)``: windows and whole items that share enough q-grams with a band of ``text`` from ``at``."""
         own = grams(text)
         at = np.flatnonzero(self.seen[own >> np.uint64(64 - _FILTER_BITS)])
         index = np.minimum(np.searchsorted(self.keys, own[at]), len(self.keys) - 1)
         hit = self.keys[index] == own[at]
         at, index = at[hit], index[hit]
-        if not len(at):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         times = self.count[index]
-        entry = np.repeat(self.first[index] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-        segment = self.owner[entry]
-        band = (np.repeat(at, times) - self.place[entry] + SEGMENT) // self.width
-        span = len(text) // self.width + SEGMENT
-        keys, counts = np.unique(np.concatenate([segment * span + band, segment * span + band - 1]), return_counts=True)
-        enough = counts >= self.least[keys // span]
-        keys = keys[enough]
-        return keys // span, (keys % span) * self.width - SEGMENT
-
-    def align(self, text: np.ndarray, segment: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(edits, end)`` of the best alignment of whole segments within their bands, all bands in step."""
-        width = 2 * self.width
-        lanes = np.arange(width)
-        cost = np.zeros((len(segment), width), np.int64)
-        best, end = np.full(len(segment), SEGMENT, np.int64), np.zeros(len(segment), np.int64)
-        for i in range(SEGMENT):
-            at = diagonal[:, None] + lanes + i
-            there = np.where((at >= 0) & (at < len(text)), text[np.clip(at, 0, len(text) - 1)], 0)
-            step = cost + (there != self.text[segment, i][:, None])
-            step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
-            cost = np.minimum.accumulate(step - lanes, axis=1) + lanes
-            done = self.sizes[segment] == i + 1
-            best[done] = cost[done].min(axis=1)
-            end[done] = diagonal[done] + cost[done].argmin(axis=1) + i
+        place = self.place[np.repeat(self.first[index] - (np.cumsum(times) - times), times) + np.arange(times.sum())]
+        band = (np.repeat(at, times) - place + self.length) // BAND + 1
+        shared = np.unique(np.concatenate([band * self.span + place, (band - 1) * self.span + place]))
+
+        keys, sizes = [], []
+        for size in WINDOWS:
+            # Windows in which the i-th shared q-gram is the first and enough others follow.
+            least, reach = int(grams_shared(np.int64(size))), size - Q
+            i = np.flatnonzero(shared[least - 1 :] - shared[: max(0, len(shared) - least + 1)] <= reach)
+            low = np.maximum(shared[i + least - 1] - reach, np.where(i > 0, shared[i - 1] + 1, 0))
+            many = shared[i] - low + 1
+            window = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
+            keys.append(window[self.left[window % self.span] >= size])
+            sizes.append(np.full(len(keys[-1]), size))
+
+        item = self.owner[shared % self.span]
+        short = self.whole[item]
+        pair = np.unique(shared[short] // self.span * len(self.items) + item[short])
+        item = pair % max(1, len(self.items))
+        first = pair // max(1, len(self.items)) * self.span + self.starts[item]
+        found = np.searchsorted(shared, first + self.sizes[item] - Q + 1) - np.searchsorted(shared, first)
+        enough = found >= grams_shared(self.sizes[item])
+
+        key = np.concatenate([*keys, first[enough]])
+        size = np.concatenate([*sizes, self.sizes[item[enough]]])
+        start = key % self.span
+        return start, size, start + (key // self.span - 1) * BAND - self.length
+
+    def align(self, text: np.ndarray, start: np.ndarray, size: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(edits, end)`` of the best alignment of item texts within their bands, all bands in step."""
+        lanes, longest = 2 * BAND, int(size.max())
+        where = at + np.arange(longest + lanes)[:, None]
+        there = np.where((where >= 0) & (where < len(text)), text[np.clip(where, 0, len(text) - 1)], 0)
+        border = there == 0
+        passed = np.cumsum(np.where(border, _BORDER, 1), axis=0, dtype=np.int16)
+        wrong = np.where(border, _BORDER, 1).astype(np.int16)
+        cost = np.zeros((lanes, len(start)), np.int16)
+        best, end = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+        for i in range(longest):
+            step = cost + wrong[i : i + lanes] * (there[i : i + lanes] != self.text[start + i])
+            step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
+            cost = np.minimum.accumulate(step - passed[i : i + lanes], axis=0) + passed[i : i + lanes]
+            done = np.flatnonzero(size == i + 1)
+            if len(done):
+                lane = cost[:, done].argmin(axis=0)
+                best[done] = cost[lane, done]
+                end[done] = at[done] + lane + i
         return best, end
 
     def search(self, column: pa.Array) -> list[tuple[int, int, int]]:
-        """``(text, item, edits)`` for every item with a segment in a text; ``edits`` of its closest segment."""
+        """``(text, item, edits)`` for every item with a passage in a text; ``edits`` of its closest passage."""
         if not len(self.keys):
             return []
         text, offsets = letters_only(*utf8_buffer(column))
         found: dict[tuple[int, int], int] = {}
-        overlap = SEGMENT + 4 * self.width
-        for start in range(0, len(text), _SLICE_BYTES):
-            part = text[max(0, start - overlap) : start + _SLICE_BYTES]
-            segment, diagonal = self.bands(part)
-            for a in range(0, len(segment), 2048):
-                own, where = segment[a : a + 2048], diagonal[a : a + 2048]
-                edits, end = self.align(part, own, where)
-                good = np.flatnonzero(edits <= self.edits[own])
-                owners = np.searchsorted(offsets, end[good] + max(0, start - overlap), "right") - 1
-                for i, o in zip(good.tolist(), owners.tolist()):
-                    key = (o, self.items[own[i]])
-                    found[key] = min(found.get(key, SEGMENT), int(edits[i]))
+        for cut in range(0, len(text), _SLICE_BYTES):
+            begin = max(0, cut - 2 * LONGEST)
+            part = text[begin : cut + _SLICE_BYTES]
+            start, size, at = self.candidates(part)
+            for a in range(0, len(start), 4096):
+                own = slice(a, a + 4096)
+                edits, end = self.align(part, start[own], size[own], at[own])
+                good = np.flatnonzero(edits <= edits_allowed(size[own]))
+                texts = np.searchsorted(offsets, end[good] + begin, "right") - 1
+                items = self.items[self.owner[start[own][good]]]
+                for key in zip(texts.tolist(), items.tolist(), edits[good].tolist()):
+                    found[key[:2]] = min(found.get(key[:2], key[2]), key[2])
         return [(*key, edits) for key, edits in sorted(found.items())]
 
 
@@ -162,8 +200,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, edits)``: benchmark items of which a document holds a passage.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. A
-    passage is a segment of 128 characters, or a shorter item as a whole, with
-    at most 7 percent edits. Null, empty and very short texts match nothing.
+    passage is any 68 or 128 characters in a row, or an item of fewer than 128
+    as a whole, with at most 7 percent edits. Null, empty and very short texts match nothing.
     Rows that repeat an id are searched separately and reported once.
     """
     items = stored(benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct(), "benchmark-items")

@@ -133,6 +133,22 @@ def test_benchmark_leaks_with_and_without_edits(spark, texts):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 9), (1, 9), (5, 9)}
 
 
+def test_benchmark_leaks_find_parts_of_items_at_any_offset():
+    rnd = random.Random(5)
+    items = ["".join(rnd.choices("abcdefghij", k=n)) for n in (50, 100, 300, 400)]
+    passages = decontamination.Passages(items)
+    parts = [(i, start) for i in (1, 2, 3) for start in range(0, len(items[i]) - 63, 7)]
+    copies = ["before " + items[i][start : start + 64] + " after" for i, start in parts]
+    assert [found[:2] for found in passages.search(pa.array(copies))] == [(text, i) for text, (i, _) in enumerate(parts)]
+    edited = [items[2][101:131] + "x" + items[2][131:140] + "yy" + items[2][142:169], items[0][:20] + "z" + items[0][21:]]
+    assert passages.search(pa.array(edited)) == [(0, 2, 3), (1, 0, 1)]
+    # Seven edits in the middle third of an item, so that every window has more than four.
+    crowded = "".join("x" if 38 <= k < 62 and k % 4 == 0 else c for k, c in enumerate(items[1]))
+    assert passages.search(pa.array([crowded])) == [(0, 1, sum(a != b for a, b in zip(crowded, items[1])))]
+    # Two texts side by side do not make up a passage together.
+    assert passages.search(pa.array([items[2][:40], items[2][40:80]])) == []
+
+
 def test_lattice_sums_all_segmentations():
     import numpy as np
 
