@@ -148,6 +148,11 @@ def _distinct_words(column: pa.Array):
     return data, words, distinct, first, which
 
 
+def log_sum(a: Column, b: Column) -> Column:
+    """Log of the sum of two numbers given by their natural logs; null stands for the log of zero."""
+    return F.greatest(a, b) + F.coalesce(F.log1p(F.exp(-F.abs(a - b))), F.lit(0.0))
+
+
 def count_words(docs: DataFrame, languages: list[str]) -> DataFrame:
     """``(word, text, c0..)``: how often each word occurs, by language; the last count is for all other languages."""
     width = len(languages) + 1
@@ -230,9 +235,10 @@ def score_documents(docs: DataFrame, vocabulary: list[tuple[bytes, float]], trai
     width = len(names)
 
     def levels(count: np.ndarray, own: np.ndarray, piecewise: np.ndarray) -> np.ndarray:
-        """Log10 probability of words in every language from their counts and lattice probabilities."""
-        corpus = (count + (types + 1) * piecewise) / (tokens + types + 1)
-        return np.log10((own + kinds * corpus[:, None]) / (sizes + kinds))
+        """Log10 probability of words in every language from their counts and the logs of their lattice probabilities."""
+        with np.errstate(divide="ignore"):
+            corpus = np.logaddexp(np.log(count), np.log(types + 1) + piecewise) - np.log(tokens + types + 1)
+            return (np.logaddexp(np.log(own), np.log(kinds) + corpus[:, None]) - np.log(sizes + kinds)) / np.log(10)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, known, known_n, known_own = model.value
@@ -243,8 +249,7 @@ def score_documents(docs: DataFrame, vocabulary: list[tuple[bytes, float]], trai
                 signed = distinct.view(np.int64)
                 place = np.minimum(np.searchsorted(known, signed), max(0, len(known) - 1))
                 hit = known[place] == signed if len(known) else np.zeros(len(signed), bool)
-                piecewise = np.exp(lattice.log_probability(data, words.starts[first], words.ends[first]))
-                piecewise = np.maximum(piecewise, 1e-300)
+                piecewise = lattice.log_probability(data, words.starts[first], words.ends[first])
                 logs = np.zeros((len(signed), width + 1))
                 logs[hit, :width] = levels(known_n[place[hit]], known_own[place[hit]], piecewise[hit])
                 logs[hit, width] = np.log10(known_n[place[hit]] + 1)
@@ -282,9 +287,13 @@ def score_documents(docs: DataFrame, vocabulary: list[tuple[bytes, float]], trai
     )
     rare = head.select("row", F.inline("others")).join(counts.select("word", "n", *names), "word", "left")
     count = F.coalesce("n", F.lit(0))
-    corpus = (count + (types + 1) * F.col("piecewise")) / (tokens + types + 1)
+
+    def log_of(name: str) -> Column:
+        return F.when(F.col(name) > 0, F.log(F.col(name)))
+
+    rare = rare.withColumn("corpus", log_sum(log_of("n"), F.col("piecewise") + float(np.log(types + 1))) - float(np.log(tokens + types + 1)))
     in_language = [
-        F.sum(F.col("times") * F.log10((F.coalesce(c, F.lit(0)) + float(kinds[k]) * corpus) / float(sizes[k] + kinds[k]))).alias(f"l{k}")
+        F.sum(F.col("times") * (log_sum(log_of(c), F.col("corpus") + float(np.log(kinds[k]))) - float(np.log(sizes[k] + kinds[k]))) / float(np.log(10))).alias(f"l{k}")
         for k, c in enumerate(names)
     ]
     rare = rare.groupBy("row").agg(

@@ -179,6 +179,20 @@ def test_language_model_base_counts(docs, texts, spark):
         assert -math.inf < row["score"] < 0
 
 
+def test_long_words_cost_their_whole_length(spark, monkeypatch):
+    rnd = random.Random(3)
+    blob = "".join(rnd.choices("bcdfghjkl0123456789", k=4000))
+    rows = [(0, "ab abab ba", "x"), (1, blob[:1000], "x"), (2, blob[:2000], "x"), (3, blob, "x"), (4, blob, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    score = lambda trains: {r["doc_id"]: r["score"] for r in lattice.score_documents(docs, [(b"ab", -1.0)], trains).collect()}
+    new = score(docs["doc_id"] == 0)
+    assert new[1] < -1000 and new[2] < 1.9 * new[1] and new[3] < 1.9 * new[2]
+    # A word has the same probability whether it is looked up among the frequent ones or joined.
+    frequent = score(docs["doc_id"] != 4)
+    monkeypatch.setattr(lattice, "FREQUENT_WORDS", 1)
+    assert score(docs["doc_id"] != 4) == pytest.approx(frequent)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(none).count() == 0
