@@ -19,6 +19,7 @@ a bounded table, reach every task; all others are joined by shuffle.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -31,26 +32,50 @@ from graphloom.llm.scratch import stored
 from graphloom.llm.textbytes import LOWER, hash_words, utf8_buffer
 from graphloom.sources.tables import read_table
 
-PIECE_BYTES = 8
-# No segmentation crosses a multiple of so many bytes in a longer word.
-SPAN_BYTES = 48
+# Pieces of up to so many bytes are looked up by their bytes, longer ones by these and a hash of the others.
+PACKED_BYTES = 8
+# Words of up to so many bytes are worked through side by side, longer ones by themselves.
+SHORT_BYTES = 48
+# Positions of a long word whose pieces are looked up at a time.
+BLOCK_POSITIONS = 1 << 14
+_BASE = 0x9E3779B97F4A7C15
 # The most frequent words, which every task holds in memory.
 FREQUENT_WORDS = 1 << 18
 LANGUAGES = 6
 ROUNDS = 3
 
 
+def piece_key(piece: bytes) -> int:
+    key = int.from_bytes(piece[:PACKED_BYTES], "big")
+    for byte in piece[PACKED_BYTES:]:
+        key = (key * _BASE + byte) % (1 << 64)
+    return key
+
+
+def is_in(known: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(rows, place)`` of the keys that the sorted array ``known`` holds."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+    rows = np.flatnonzero(known[at] == key)
+    return rows, at[rows]
+
+
 class Lattice:
-    """Log-probabilities of pieces, sorted by length and bytes. The last weight ends a word."""
+    """Log-probabilities of pieces, sorted by length and key. The last weight ends a word.
+
+    ``stems`` are the first bytes of the pieces that are too long to be packed.
+    """
 
-    def __init__(self, pieces: list[np.ndarray], weights: np.ndarray):
+    def __init__(self, pieces: list[np.ndarray], weights: np.ndarray, stems: np.ndarray):
         self.pieces = pieces
         self.weights = weights
+        self.stems = stems
         self.first = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
 
     @classmethod
     def from_vocabulary(cls, scored: list[tuple[bytes, float]]) -> "Lattice":
-        """Pieces of at most 8 bytes with their vocabulary scores, and every single byte.
+        """All pieces with their vocabulary scores, and every single byte.
 
         Scores that are ranks (steps of one) become the frequencies Zipf's law
         gives these ranks; log-probabilities are used as they are.
@@ -59,31 +84,68 @@ class Lattice:
         best: dict[bytes, float] = {bytes([b]): -16.0 for b in range(256)}
         for piece, score in scored:
             piece = piece.lower()
-            if 0 < len(piece) <= PIECE_BYTES:
+            if piece:
                 value = score if lowest > -1000 else -np.log(10.0 - score)
                 best[piece] = max(best.get(piece, -np.inf), value)
-        pieces, weights = [], []
-        for size in range(1, PIECE_BYTES + 1):
-            own = sorted((int.from_bytes(p, "big"), w) for p, w in best.items() if len(p) == size)
-            pieces.append(np.array([k for k, _ in own], np.uint64))
-            weights += [w for _, w in own]
-        total = np.array([*weights, max(weights)])
-        return cls(pieces, total - np.log(np.exp(total).sum()))
+        by_size: dict[int, list[tuple[int, float]]] = {}
+        for piece, weight in best.items():
+            by_size.setdefault(len(piece), []).append((piece_key(piece), weight))
+        own = [sorted(by_size.get(size, [])) for size in range(1, max(by_size) + 1)]
+        pieces = [np.array([k for k, _ in same], np.uint64) for same in own]
+        total = np.array([w for same in own for _, w in same])
+        total = np.append(total, total.max())
+        stems = np.array(sorted({piece_key(p[:PACKED_BYTES]) for p in best if len(p) > PACKED_BYTES}), np.uint64)
+        return cls(pieces, total - np.log(np.exp(total).sum()), stems)
+
+    def _begin(self, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``(size, rows, piece)`` of all pieces with which rows of equally many bytes begin."""
+        key = np.zeros(len(text), np.uint64)
+        for size in range(1, min(PACKED_BYTES, len(self.pieces), text.shape[1]) + 1):
+            key = (key << np.uint64(8)) | text[:, size - 1]
+            rows, at = is_in(self.pieces[size - 1], key)
+            if len(rows):
+                yield size, rows, at + self.first[size - 1]
+        if min(len(self.pieces), text.shape[1]) > PACKED_BYTES:
+            longer, _ = is_in(self.stems, key)
+            key = key[longer]
+            for size in range(PACKED_BYTES + 1, min(len(self.pieces), text.shape[1]) + 1 if len(longer) else 0):
+                key = key * np.uint64(_BASE) + text[longer, size - 1]
+                rows, at = is_in(self.pieces[size - 1], key)
+                if len(rows):
+                    yield size, longer[rows], at + self.first[size - 1]
 
     def _arcs(self, text: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """``(start, size, rows, piece)`` of all pieces found in rows of equally long words, by position."""
-        n, length = text.shape
-        wide = text.astype(np.uint64)
-        for start in range(length):
-            key = np.zeros(n, np.uint64)
-            for size in range(1, min(PIECE_BYTES, length - start) + 1):
-                key = (key << np.uint64(8)) | wide[:, start + size - 1]
-                known = self.pieces[size - 1]
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                    rows = np.flatnonzero(known[at] == key)
-                    if len(rows):
-                        yield start, size, rows, at[rows] + self.first[size - 1]
+        for start in range(text.shape[1]):
+            for size, rows, piece in self._begin(text[:, start:]):
+                yield start, size, rows, piece
+
+    def _blocks(self, word: np.ndarray, backwards: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``(start, end, piece)`` of all pieces found in one word, by start, a block of positions at a time."""
+        windows = np.lib.stride_tricks.sliding_window_view(np.append(word, np.zeros(len(self.pieces), np.uint8)), len(self.pieces))
+        firsts = range(0, len(word), BLOCK_POSITIONS)
+        for a in reversed(firsts) if backwards else firsts:
+            found = [(a + rows, a + rows + size, piece) for size, rows, piece in self._begin(windows[a : min(a + BLOCK_POSITIONS, len(word))])]
+            start, end, piece = (np.concatenate(part) for part in zip(*found))
+            inside = np.flatnonzero(end <= len(word))
+            order = inside[np.argsort(start[inside], kind="stable")]
+            order = order[::-1] if backwards else order
+            yield start[order], end[order], piece[order]
+
+    def forward_long(self, word: np.ndarray) -> list[float]:
+        """What ``forward`` returns, for one word of any length."""
+        reached = [0.0] + [-math.inf] * len(word)
+        for start, end, piece in self._blocks(word):
+            pass_on(reached, start, end, self.weights[piece])
+        return reached
+
+    def _add_long(self, word: np.ndarray, times: float, uses: np.ndarray) -> None:
+        """Add the expected uses of every piece in one word of any length."""
+        before = np.array(self.forward_long(word))
+        after = [-math.inf] * len(word) + [0.0]
+        for start, end, piece in self._blocks(word, backwards=True):
+            through = pass_on(after, end, start, self.weights[piece])
+            np.add.at(uses, piece, np.exp(before[start] + through - before[-1]) * times)
 
     def forward(self, text: np.ndarray, arcs: list | None = None) -> np.ndarray:
         """Log of the summed probability of all segmentations of every prefix; the last column is the whole word."""
@@ -97,15 +159,19 @@ class Lattice:
     def log_probability(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each word ``data[start:end]``."""
         out = np.full(len(starts), self.weights[-1])
-        for owner, text in spans(data, starts, ends):
-            np.add.at(out, owner, self.forward(text)[-1])
+        for owner, text in equally_long(data, starts, ends):
+            out[owner] += self.forward(text)[-1] if text.shape[1] <= SHORT_BYTES else [self.forward_long(word)[-1] for word in text]
         return out
 
     def expected(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected number of uses of every piece over all segmentations of words seen ``counts`` times."""
         uses = np.zeros(len(self.weights))
         uses[-1] = counts.sum()
-        for owner, text in spans(data, starts, ends):
+        for owner, text in equally_long(data, starts, ends):
+            if text.shape[1] > SHORT_BYTES:
+                for word, times in zip(text, counts[owner].tolist()):
+                    self._add_long(word, times, uses)
+                continue
             arcs = list(self._arcs(text))
             before = self.forward(text, arcs)
             after = np.full_like(before, -np.inf)
@@ -120,24 +186,28 @@ class Lattice:
 
     def refitted(self, uses: np.ndarray) -> "Lattice":
         uses = uses + 0.01
-        return Lattice(self.pieces, np.log(uses / uses.sum()))
+        return Lattice(self.pieces, np.log(uses / uses.sum()), self.stems)
+
+
+def pass_on(reached: list[float], source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Add the log-probability at every source to its target, in order; returns what each of them added."""
+    added = []
+    for s, t, w in zip(source.tolist(), target.tolist(), weight.tolist()):
+        new, old = reached[s] + w, reached[t]
+        added.append(new)
+        reached[t] = new + math.log1p(math.exp(old - new)) if old < new else old + math.log1p(math.exp(new - old))
+    return np.array(added)
 
 
-def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``(owner, bytes)`` of the words by length, at most 4096 at a time; longer words come in spans."""
-    owner = np.arange(len(starts))
+def equally_long(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(owner, bytes)`` of the words by length, at most 4096 short ones or one long one at a time."""
     sizes = ends - starts
-    pieces = np.maximum(1, -(-sizes // SPAN_BYTES))
-    if len(sizes) and pieces.max() > 1:
-        owner = np.repeat(owner, pieces)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts = starts[owner] + within * SPAN_BYTES
-        sizes = np.minimum(ends[owner] - starts, SPAN_BYTES)
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
-        for a in range(0, len(rows), 4096):
-            own = rows[a : a + 4096]
-            yield owner[own], LOWER[data[starts[own][:, None] + np.arange(size)]].astype(np.uint8)
+        many = 4096 if size <= SHORT_BYTES else 1
+        for a in range(0, len(rows), many):
+            own = rows[a : a + many]
+            yield own, LOWER[data[starts[own][:, None] + np.arange(size)]].astype(np.uint8)
 
 
 def _distinct_words(column: pa.Array):

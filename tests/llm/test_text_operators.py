@@ -163,6 +163,26 @@ def test_lattice_sums_all_segmentations():
     assert got == pytest.approx([math.log(total(w)) + model.weights[-1] for w in (b"abcabx", b"abc")])
 
 
+def test_lattice_holds_long_pieces_and_long_words():
+    import numpy as np
+
+    scored = {b"ab": -1.0, b"ba": -1.5, b"abababababa": -2.0, b"babababababababab": -2.5}
+    model = lattice.Lattice.from_vocabulary(list(scored.items()))
+    keys = {(k + 1, int(p)): model.weights[model.first[k] + i] for k, own in enumerate(model.pieces) for i, p in enumerate(own)}
+    weight = {p: keys[len(p), lattice.piece_key(p)] for p in [b"a", b"b", *scored]}
+    for n in (20, 47, 48, 49, 130):
+        word = (b"ab" * n)[:n]
+        reached = [1.0] + [0.0] * n
+        for end in range(1, n + 1):
+            reached[end] = sum(reached[end - len(p)] * math.exp(w) for p, w in weight.items() if word[:end].endswith(p))
+        data, starts, ends = np.frombuffer(word, np.uint8), np.array([0]), np.array([n])
+        assert model.log_probability(data, starts, ends) == pytest.approx([math.log(reached[n]) + model.weights[-1]])
+        # The expected uses of all pieces cover the word exactly once.
+        uses = model.expected(data, starts, ends, np.ones(1))[:-1]
+        sizes = np.repeat(np.arange(1, len(model.pieces) + 1), [len(p) for p in model.pieces])
+        assert (uses * sizes).sum() == pytest.approx(n)
+
+
 def test_language_model_base_counts(docs, texts, spark):
     from pyspark.sql import functions as F
 
