@@ -105,6 +105,16 @@ def test_quality_rules_equal_plain_counts(docs, texts):
         assert row["kept"] == (not row["base_failed"] and row["log_ratio"] >= domain_ratio.THRESHOLD)
 
 
+def test_all_trusted_documents_count(spark):
+    from pyspark.sql import functions as F
+
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    bucket = spark.range(1).select(domain_ratio.ngram_bucket(F.lit("word"))).first()[0]
+    got = spark.range(1).select(F.get(domain_ratio.log_ratios(docs, docs.filter("doc_id < 25000")), bucket)).first()[0]
+    share = [(n + 1) / (n + domain_ratio.BUCKETS) for n in (25_000, 30_000)]
+    assert got == pytest.approx(math.log(share[0] / share[1]), abs=1e-4)
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
