@@ -20,6 +20,12 @@ def hash32(seed: int, *keys: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
+def hash64(seed: int, *keys: Column) -> Column:
+    """Signed 64-bit draw from the first 16 hex digits of the same MD5."""
+    text = F.concat_ws(":", F.lit(str(seed)), *[k.cast("string") for k in keys])
+    return F.conv(F.substring(F.md5(text), 1, 16), 16, -10).cast("long")
+
+
 def keep_with_probability(p: float, seed: int, *keys: Column) -> Column:
     """True for a row kept by a Bernoulli(p) draw on its keys."""
     if not 0 < p <= 1:

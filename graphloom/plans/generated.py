@@ -22,7 +22,8 @@ def lognormal_shortest_paths_job(
     vertices as the network has listed vertices."""
     n = read_table(spark, folder, "net_vertices").count()
     graph = lognormal_graph(spark, n, seed)
-    store = RoundStore.keyed(spark, "lognormal_shortest_paths", f"n{n}-s{seed}-src{source}")
+    # The key names the way the graph is drawn, as stored rounds of another graph must not be resumed.
+    store = RoundStore.keyed(spark, "lognormal_shortest_paths", f"inverse-n{n}-s{seed}-src{source}")
     return paths.shortest_paths(graph, source, weight=None, store=store)
 
 

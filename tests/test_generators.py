@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
 
 from graphloom.plans.generated import lognormal_degree_distribution_job, lognormal_shortest_paths_job
-from graphloom.sources.generators import lognormal_degree_counts, lognormal_edges, lognormal_graph
+from graphloom.sources.generators import lognormal_degree_counts, lognormal_edges, lognormal_graph, normal_quantile, uniform_target
 from graphloom.sources.tables import read_table
 
 MU, SIGMA = 4.0, 1.3
@@ -40,6 +41,27 @@ def test_degrees_stay_below_n_and_targets_in_range(spark):
     assert bounds[0] >= 0 and bounds[1] < n and bounds[2] >= 0 and bounds[3] < n
 
 
+def test_degrees_follow_the_truncated_law_when_little_of_it_is_below_n(spark):
+    n, mu, sigma = 600, 12.0, 2.0
+    counts = {r["degree"]: r["vertices"] for r in lognormal_degree_counts(lognormal_graph(spark, n, 3, mu, sigma)).collect()}
+    for k in (100, 200, 300, 400, 500, 598):
+        share = sum(v for d, v in counts.items() if d <= k) / n
+        expected = normal_cdf((math.log(k + 1) - mu) / sigma) / normal_cdf((math.log(n) - mu) / sigma)
+        assert abs(share - expected) <= 5 * math.sqrt(expected * (1 - expected) / n) + 1e-3, (k, share, expected)
+
+
+def test_normal_quantile(spark):
+    shares = [1e-300, 1e-20, 1e-6, 0.05, 0.3, 0.5, 0.9, 0.99999]
+    got = spark.createDataFrame([(p,) for p in shares], "p double").select("p", normal_quantile(F.col("p")).alias("z")).collect()
+    assert all(r["z"] == pytest.approx(NormalDist().inv_cdf(r["p"]), abs=1e-9) for r in got)
+
+
+def test_targets_reach_every_vertex_of_a_very_large_graph(spark):
+    n = 1 << 40
+    low = spark.range(2000).select((uniform_target(n, 1, F.col("id")) % 256).alias("low"))
+    assert low.distinct().count() == 256
+
+
 def test_same_seed_same_graph_any_partitioning(spark):
     a = lognormal_edges(spark, 500, 5).repartition(3)
     b = lognormal_edges(spark, 500, 5).repartition(7)
