@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.iteration import RoundStore
-from graphloom.operators import communities, components, messages, paths, ranking, triangles
+from graphloom.operators import centrality, communities, components, cores, messages, modularity, paths, ranking, strong, triangles
 from graphloom.session import content_key
 from graphloom.sources.tables import network_edges, network_graph, network_vertices
 
@@ -141,6 +141,30 @@ def component_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
     return components.component_sizes(connected_components_job(spark, folder))
 
 
+def strongly_connected_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vertices that reach each other along directed links."""
+    store = network_store(spark, folder, "strongly_connected_components", "labels")
+    return strong.strongly_connected_components(network_graph(spark, folder), store=store)
+
+
+def core_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Core number of every vertex: how dense the densest part is that it belongs to."""
+    store = network_store(spark, folder, "core_numbers", cores.STEPS)
+    return cores.core_numbers(network_graph(spark, folder), store=store)
+
+
+def modularity_communities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities with far more links inside than chance would give."""
+    votes = network_store(spark, folder, "label_propagation", MAX_ITER)
+    return modularity.modularity_communities(network_graph(spark, folder), MAX_ITER, store=votes)
+
+
+def harmonic_centrality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How close every vertex is to all others, estimated from sampled sources."""
+    store = network_store(spark, folder, "harmonic_centrality", centrality.WORDS)
+    return centrality.harmonic_centrality(network_graph(spark, folder), store=store)
+
+
 def pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of importance every vertex gets from the vertices that link to it."""
     store = network_store(spark, folder, "pagerank", (ranking.DAMPING, ranking.TOLERANCE))
