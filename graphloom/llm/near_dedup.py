@@ -16,8 +16,9 @@ reaches a threshold; a document's component is everything reachable over links.
    Pairs far below the threshold go. Of the others the three most similar of
    each member are confirmed first, on the full shingle sets of the whole texts.
 5. Confirmed links give components. A link that was not tried yet can only
-   matter between two components that still share a bucket, so those pairs are
-   tried last, members of different components only.
+   matter between two components that still share a bucket. Their documents go
+   through the exact rare-first prefix filter of ``prefix_join``, which pairs only
+   members of different components.
 
 A pair at similarity 0.8 shares no band with probability 3e-7 and is dropped by
 the estimate with probability 3e-8.
@@ -33,6 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
+from graphloom.llm.pairs import similar_pairs
+from graphloom.llm.prefix_join import join_linked_components, set_profiles
 from graphloom.llm.scratch import stored
 from graphloom.llm.textbytes import hash_words, mix64, seeded, shingle_sets, utf8_buffer
 from graphloom.operators.components import connected_components
@@ -123,27 +126,6 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (agree - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` whose full shingle sets reach ``percent`` similarity."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                left = shingle_sets(hash_words(*utf8_buffer(part.column(2))), words)
-                right = shingle_sets(hash_words(*utf8_buffer(part.column(3))), words)
-                keep = []
-                for x, y in zip(left, right):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], names=["a", "b"]).filter(pa.array(keep))
-
-    sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    sides = sides.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    kind = pairs.schema["a"].dataType.simpleString()
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(confirm, f"a {kind}, b {kind}")
-
-
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -191,36 +173,17 @@ def near_duplicates(
         .distinct(),
         "candidate-pairs",
     )
-    wanted = stored(texts.join(shared.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    links = stored(_confirmed(pairs, wanted, shingle_words, percent), "links")
+    wanted = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    links = stored(similar_pairs(pairs, wanted, shingle_words, percent), "links")
     groups = stored(_components(classes, links), "components")
 
-    # Links between components that still share a bucket.
+    # Documents that share a bucket with another component.
     placed = shared.select("id", "bucket").join(groups, "id")
-    mixed = stored(
-        placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high"),
-        "mixed-buckets",
-    )
-    open_members = stored(placed.join(mixed.select("bucket"), "bucket").join(planes, "id"), "open-members")
-    one = open_members.select("bucket", F.col("id").alias("a"), F.col("component").alias("in_a"), F.col("planes").alias("planes_a"))
-    other = open_members.select("bucket", F.col("id").alias("b"), F.col("component").alias("in_b"), F.col("planes").alias("planes_b"))
-    late = stored(
-        one.join(
-            other,
-            (one["bucket"] == other["bucket"])
-            & (F.col("a") < F.col("b"))
-            & (F.col("in_a") != F.col("in_b"))
-            & (estimated_similarity(F.col("planes_a"), F.col("planes_b")) >= least),
-        )
-        .select("a", "b")
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti"),
-        "late-pairs",
-    )
-    if not late.isEmpty():
-        found = stored(_confirmed(late, wanted, shingle_words, percent), "late-links")
-        if not found.isEmpty():
-            groups = stored(_components(classes, links.unionByName(found)), "components")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    open_ids = placed.join(mixed.select("bucket"), "bucket").select("id").distinct()
+    open_texts = stored(wanted.join(open_ids, "id", "left_semi"), "open-texts")
+    profiles = set_profiles(open_texts, shingle_words, percent)
+    groups = join_linked_components(profiles, open_texts, shingle_words, percent, groups)
 
     by_set = stored(classes.join(groups, "id").select("set_a", "set_b", "component"), "set-components")
     component = F.coalesce("component", "id")

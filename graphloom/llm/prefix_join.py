@@ -165,9 +165,11 @@ def _side(holders: DataFrame, side: str) -> DataFrame:
     return holders.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in holders.columns if c != "shingle"])
 
 
-def _with_components(classes: DataFrame, links: DataFrame) -> DataFrame:
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return connected_components(Graph(vertices=classes.select("id"), edges=edges))
+def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` with those components joined that ``links`` connect."""
+    known = groups.filter("id != component").select(F.col("id").alias("src"), F.col("component").alias("dst"))
+    edges = known.unionByName(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return connected_components(Graph(vertices=groups.select("id"), edges=edges))
 
 
 def _pivot_pairs(holders: DataFrame, classes: DataFrame, first: Column, percent: int) -> DataFrame:
@@ -204,48 +206,41 @@ def _open_holders(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(mixed.select("shingle"), "shingle")
 
 
-def jaccard_components(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80
+def set_profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Sizes, fingerprints, parities and rare-first prefixes of the shingle sets of ``texts`` ``(id, text)``."""
+    return stored(_profiles(texts, shingle_ranks(texts, words), words, percent), "set-profiles")
+
+
+def join_linked_components(
+    profiles: DataFrame, texts: DataFrame, words: int, percent: int, groups: DataFrame | None = None
 ) -> DataFrame:
-    """``(id_column, n_shingles, component_id)`` for every row of ``docs``.
+    """``(id, component)`` after joining all components with a link between them.
 
-    ``component_id`` is the smallest id reachable over links, the row's own
-    included. A text with fewer than ``shingle_words`` words has its whole word
-    sequence as its one shingle. A null or empty text, or one without words, has
-    none and is linked with nothing, and so is a row without an id, whose
-    ``component_id`` is null. Rows that repeat an id each get their row. Other
-    columns are not read. An empty table gives an empty result.
+    ``profiles`` holds each distinct set once. ``groups`` are the components known
+    so far, at first every id by itself; they may hold more ids than ``profiles``.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must lie between 1 and 100")
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    ranks = shingle_ranks(texts, shingle_words)
-    profiles = stored(_profiles(texts, ranks, shingle_words, percent), "set-profiles")
-    classes = stored(
-        profiles.filter("n_shingles > 0 AND id IS NOT NULL")
-        .groupBy("set_a", "set_b")
-        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "parities", "prefix")]),
-        "set-classes",
-    )
-    holders = classes.select("id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
+    holders = profiles.select("id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
     several = holders.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
     shared = stored(holders.join(several.select("shingle"), "shingle"), "shared-prefixes")
     wanted = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
-    tried = links = None
-    open_holders = shared.withColumn("component", F.col("id"))
-    groups = classes.select("id", F.col("id").alias("component"))
+    if groups is None:
+        groups = profiles.select("id", F.col("id").alias("component"))
+        open_holders = shared.withColumn("component", F.col("id"))
+    else:
+        open_holders = stored(_open_holders(shared, groups), "open-holders")
+    tried = None
     typical = F.struct("at", F.xxhash64("id", "shingle"))
     drawn = F.struct(F.xxhash64("shingle", "id"))
     for first in (typical, drawn):
-        pairs = stored(_pivot_pairs(open_holders, classes, first, percent), "pivot-pairs")
-        found = stored(similar_pairs(pairs, wanted, shingle_words, percent), "pivot-links")
+        pairs = stored(_pivot_pairs(open_holders, profiles, first, percent), "pivot-pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = stored(_with_components(classes, links), "components")
-        open_holders = stored(_open_holders(shared, groups), "open-holders")
+        found = stored(similar_pairs(pairs, wanted, words, percent), "pivot-links")
+        if not found.isEmpty():
+            groups = stored(_regrouped(groups, found), "components")
+            open_holders = stored(_open_holders(shared, groups), "open-holders")
 
-    compared = open_holders.join(classes.select("id", "parities"), "id")
+    compared = open_holders.join(profiles.select("id", "parities"), "id")
     rest = (
         _side(compared, "a")
         .join(_side(compared, "b"), "shingle")
@@ -256,10 +251,35 @@ def jaccard_components(
     )
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "open-pairs")
     if not rest.isEmpty():
-        found = stored(similar_pairs(rest, wanted, shingle_words, percent), "open-links")
+        found = stored(similar_pairs(rest, wanted, words, percent), "open-links")
         if not found.isEmpty():
-            groups = stored(_with_components(classes, links.unionByName(found)), "components")
+            groups = stored(_regrouped(groups, found), "components")
+    return groups
 
+
+def jaccard_components(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """``(id_column, n_shingles, component_id)`` for every row of ``docs``.
+
+    ``component_id`` is the smallest id reachable over links, the row's own
+    included. A text with fewer than ``shingle_words`` words has its whole word
+    sequence as its one shingle. A null or empty text, or one without words, has
+    none and is linked with nothing, and so is a row without an id, whose
+    ``component_id`` is null. Rows that repeat an id each get their row. Other
+    columns are not read. An empty table gives an empty result.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must lie between 1 and 100")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    profiles = set_profiles(texts, shingle_words, percent)
+    classes = stored(
+        profiles.filter("n_shingles > 0 AND id IS NOT NULL")
+        .groupBy("set_a", "set_b")
+        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "parities", "prefix")]),
+        "set-classes",
+    )
+    groups = join_linked_components(classes, texts, shingle_words, percent)
     by_set = stored(classes.join(groups, "id").select("set_a", "set_b", "component"), "set-components")
     linked = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     return (
