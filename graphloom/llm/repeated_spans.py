@@ -41,6 +41,7 @@ SIDE = (WINDOW - ANCHOR) // 2
 _BLOCK = 1 << 18
 _PLACE = np.uint64((1 << 20) - 1)
 _U64 = np.uint64
+_LOW_HALF = _U64(0xFFFFFFFF)
 _BASE = 0xD1342543DE82EF95
 _CODES = seeded(256, 31)
 _POWERS = powers_of(_BASE, _BLOCK + 2 * WINDOW)
@@ -100,19 +101,32 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, .
     return out
 
 
-_STRETCH_NAMES = ["doc_id", "first", "last", "at", "anchor", "content", "before", "behind"]
-_STRETCH_DDL = "first int, last int, at int, anchor long, content long, before int, behind int"
+# A stretch's place holds its first window, how many more it has, and how far behind the first its anchor
+# stands, each of the last two in seven bits. Places of one text order as their first windows do.
+_STRETCH_DDL = "place long, anchor long, content long, sides long"
 
 
-def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _text_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
+    """The stretches of the last column, a slice of each batch at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
-            for text, first, last, at_byte, anchor, content, before, behind in stretches(*utf8_buffer(part.column(1))):
-                columns = [part.column(0).take(pa.array(text)), *(pa.array(c.astype(np.int32)) for c in (first, last, at_byte))]
-                columns += [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
-                columns += [pa.array((side >> _U64(32)).astype(np.uint32).view(np.int32)) for side in (before, behind)]
-                yield pa.RecordBatch.from_arrays(columns, names=_STRETCH_NAMES)
+            for found in stretches(*utf8_buffer(part.column(part.num_columns - 1))):
+                yield part, found
+
+
+def _stretch_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, (_, _, _, _, anchor, *_) in _text_stretches(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64))], names=["anchor"])
+
+
+def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, (text, first, last, at, anchor, content, before, behind) in _text_stretches(batches):
+        place = (first << 14) | ((last - first) << 7) | (at - first)
+        sides = (before & ~_LOW_HALF) | (behind >> _U64(32))
+        columns = [part.column(0).take(pa.array(text)), pa.array(place.astype(np.int64))]
+        columns += [pa.array(hashes.view(np.int64)) for hashes in (anchor, content, sides)]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "anchor", "content", "sides"])
 
 
 def window_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -170,24 +184,26 @@ def remove_repeated_spans(docs: DataFrame, with_text: bool = False) -> DataFrame
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.filter("doc_id IS NOT NULL AND octet_length(text) >= 100").mapInArrow(
-        _stretch_rows, f"doc_id {kind}, {_STRETCH_DDL}"
-    )
-    repeated = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"), "repeated-anchors")
+    long_texts = texts.filter("doc_id IS NOT NULL AND octet_length(text) >= 100")
+    rows = long_texts.mapInArrow(_stretch_rows, f"doc_id {kind}, {_STRETCH_DDL}")
+    anchors = long_texts.select("text").mapInArrow(_stretch_anchors, "anchor long")
+    repeated = stored(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"), "repeated-anchors")
     shared = stored(rows.join(repeated, "anchor"), "shared-stretches")
     earliest = stored(
-        shared.groupBy("content").agg(F.min(F.struct("doc_id", "first")).alias("earliest")), "earliest-stretches"
+        shared.groupBy("content").agg(F.min(F.struct("doc_id", "place")).alias("earliest")), "earliest-stretches"
     )
-    is_first = F.struct("doc_id", "first") == F.col("earliest")
+    is_first = F.struct("doc_id", "place") == F.col("earliest")
     judged = stored(shared.join(earliest, "content").withColumn("new", is_first).drop("earliest", "content"), "judged-stretches")
-    parts = [judged.filter("NOT new").select("doc_id", "first", "last", F.lit(False).alias("open"))]
-    middle = F.col("at") - SIDE
-    sides = (("before", F.col("first"), F.least("last", middle)), ("behind", F.greatest(F.col("first"), middle + 1), F.col("last")))
-    for side, start, end in sides:
-        reaching = judged.filter("new").filter(start <= end)
-        several = reaching.groupBy("anchor", side).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor", side)
-        several = stored(several, f"repeated-{side}")
-        parts.append(reaching.join(several, ["anchor", side]).select("doc_id", start.alias("first"), end.alias("last"), F.lit(True).alias("open")))
+    first = F.shiftright("place", 14).cast("int")
+    last = first + F.shiftright("place", 7).bitwiseAND(F.lit(127)).cast("int")
+    middle = first + F.col("place").bitwiseAND(F.lit(127)).cast("int") - SIDE
+    parts = [judged.filter("NOT new").select("doc_id", first.alias("first"), last.alias("last"), F.lit(False).alias("open"))]
+    before, behind = F.shiftright("sides", 32), F.col("sides").bitwiseAND(F.lit(0xFFFFFFFF))
+    for name, side, start, end in (("before", before, first, F.least(last, middle)), ("behind", behind, F.greatest(first, middle + 1), last)):
+        reaching = judged.filter("new").filter(start <= end).withColumn("side", side)
+        several = reaching.groupBy("anchor", "side").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor", "side")
+        several = stored(several, f"repeated-{name}")
+        parts.append(reaching.join(several, ["anchor", "side"]).select("doc_id", start.alias("first"), end.alias("last"), F.lit(True).alias("open")))
     spans = parts[0].unionByName(parts[1]).unionByName(parts[2])
     spans = stored(spans.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last", "open")).alias("spans")), "document-spans")
 
