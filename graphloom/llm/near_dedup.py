@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from graphloom.graph import Graph
 from graphloom.llm.pairs import similar_pairs
 from graphloom.llm.prefix_join import join_linked_components, set_profiles
-from graphloom.llm.scratch import stored
+from graphloom.llm.scratch import discard, stored
 from graphloom.llm.textbytes import hash_words, mix64, seeded, shingle_sets, utf8_buffer
 from graphloom.operators.components import connected_components
 from graphloom.sources.tables import read_table
@@ -186,6 +186,7 @@ def near_duplicates(
     groups = join_linked_components(profiles, open_texts, shingle_words, percent, groups)
 
     by_set = stored(classes.join(groups, "id").select("set_a", "set_b", "component"), "set-components")
+    discard(classes, pivots, shared, pairs, wanted, links, open_texts, profiles)
     component = F.coalesce("component", "id")
     return (
         sketches.select("id", "n_shingles", "set_a", "set_b")

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.llm.pairs import similar_pairs
-from graphloom.llm.scratch import stored
+from graphloom.llm.scratch import discard, stored
 from graphloom.llm.textbytes import hash_words, shingle_sets, utf8_buffer
 from graphloom.operators.components import connected_components
 from graphloom.sources.tables import read_table
@@ -224,21 +224,24 @@ def join_linked_components(
     shared = stored(holders.join(several.select("shingle"), "shingle"), "shared-prefixes")
     wanted = stored(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
+    tried, spent = None, [shared, wanted]
     if groups is None:
         groups = profiles.select("id", F.col("id").alias("component"))
         open_holders = shared.withColumn("component", F.col("id"))
     else:
         open_holders = stored(_open_holders(shared, groups), "open-holders")
-    tried = None
+        spent.append(open_holders)
     typical = F.struct("at", F.xxhash64("id", "shingle"))
     drawn = F.struct(F.xxhash64("shingle", "id"))
     for first in (typical, drawn):
         pairs = stored(_pivot_pairs(open_holders, profiles, first, percent), "pivot-pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
         found = stored(similar_pairs(pairs, wanted, words, percent), "pivot-links")
+        spent += [pairs, found]
         if not found.isEmpty():
             groups = stored(_regrouped(groups, found), "components")
             open_holders = stored(_open_holders(shared, groups), "open-holders")
+            spent.append(open_holders)
 
     compared = open_holders.join(profiles.select("id", "parities"), "id")
     rest = (
@@ -252,8 +255,10 @@ def join_linked_components(
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "open-pairs")
     if not rest.isEmpty():
         found = stored(similar_pairs(rest, wanted, words, percent), "open-links")
+        spent.append(found)
         if not found.isEmpty():
             groups = stored(_regrouped(groups, found), "components")
+    discard(*spent, rest)
     return groups
 
 
@@ -281,6 +286,7 @@ def jaccard_components(
     )
     groups = join_linked_components(classes, texts, shingle_words, percent)
     by_set = stored(classes.join(groups, "id").select("set_a", "set_b", "component"), "set-components")
+    discard(classes)
     linked = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     return (
         profiles.select("id", "n_shingles", "set_a", "set_b")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from graphloom.llm.scratch import stored
+from graphloom.llm.scratch import discard, stored
 from graphloom.llm.textbytes import mix64, powers_of, seeded, utf8_buffer
 from graphloom.sources.tables import read_table
 
@@ -194,18 +194,22 @@ def remove_repeated_spans(docs: DataFrame, with_text: bool = False) -> DataFrame
     )
     is_first = F.struct("doc_id", "place") == F.col("earliest")
     judged = stored(shared.join(earliest, "content").withColumn("new", is_first).drop("earliest", "content"), "judged-stretches")
+    discard(repeated, shared, earliest)
     first = F.shiftright("place", 14).cast("int")
     last = first + F.shiftright("place", 7).bitwiseAND(F.lit(127)).cast("int")
     middle = first + F.col("place").bitwiseAND(F.lit(127)).cast("int") - SIDE
     parts = [judged.filter("NOT new").select("doc_id", first.alias("first"), last.alias("last"), F.lit(False).alias("open"))]
     before, behind = F.shiftright("sides", 32), F.col("sides").bitwiseAND(F.lit(0xFFFFFFFF))
+    spent = [judged]
     for name, side, start, end in (("before", before, first, F.least(last, middle)), ("behind", behind, F.greatest(first, middle + 1), last)):
         reaching = judged.filter("new").filter(start <= end).withColumn("side", side)
         several = reaching.groupBy("anchor", "side").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor", "side")
         several = stored(several, f"repeated-{name}")
+        spent.append(several)
         parts.append(reaching.join(several, ["anchor", "side"]).select("doc_id", start.alias("first"), end.alias("last"), F.lit(True).alias("open")))
     spans = parts[0].unionByName(parts[1]).unionByName(parts[2])
     spans = stored(spans.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last", "open")).alias("spans")), "document-spans")
+    discard(*spent)
 
     def finish(batches: Iterator[pa.RecordBatch], keep_text: bool) -> Iterator[pa.RecordBatch]:
         """Final rows; with ``keep_text`` documents whose spans are not settled pass through with their text."""
@@ -239,6 +243,7 @@ def remove_repeated_spans(docs: DataFrame, with_text: bool = False) -> DataFrame
         .mapInArrow(lambda batches: finish(batches, True), f"doc_id {kind}, {_RESULT}, text string, {span_ddl}"),
         "settled-documents",
     )
+    discard(spans)
     unsettled = sorted_out.filter("text IS NOT NULL").select("doc_id", "text", "spans")
     windows = unsettled.mapInArrow(_single_windows, f"doc_id {kind}, place int, window long")
     first_windows = stored(
