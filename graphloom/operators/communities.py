@@ -31,19 +31,19 @@ from graphloom.operators.structure import vertex_arcs
 
 def vote(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(id, label, votes)``: the winning label of every vertex with votes."""
-    counts = (
-        arcs.join(labels.select(F.col("id").alias("nbr"), "label"), "nbr")
-        .groupBy("id", "label")
-        .agg(F.count(F.lit(1)).alias("votes"))
-    )
+    return _winners(arcs.join(labels.select(F.col("id").alias("nbr"), "label"), "nbr"))
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    """The label with most ``(id, label)`` rows of every id, and their number."""
+    counts = ballots.groupBy("id", "label").agg(F.count(F.lit(1)).alias("votes"))
     best = counts.groupBy("id").agg(F.min(F.struct((-F.col("votes")).alias("neg_votes"), "label")).alias("best"))
     return best.select("id", F.col("best.label").alias("label"), (-F.col("best.neg_votes")).alias("votes"))
 
 
 def neighbor_label_mode(graph: Graph) -> DataFrame:
     """Most frequent neighbour id of each vertex with votes, and its votes."""
-    arcs = vertex_arcs(graph)
-    return vote(arcs, graph.vertices.select("id", F.col("id").alias("label")))
+    return _winners(vertex_arcs(graph).withColumnRenamed("nbr", "label"))
 
 
 # Vote again only among neighbours of changed labels when at most this share
