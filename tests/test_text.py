@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from graphloom.functions.text import split_lines, split_pieces, split_tokens
+from graphloom.sources.text import write_lines
+from tests.conftest import rows
 
 
 def java_split(text: str, sep: str) -> list[str]:
@@ -69,3 +73,11 @@ def test_tokens_match_java_split(spark, values):
 def test_lines_match_line_reader(spark, values):
     got = eval_arrays(spark, values, split_lines)
     assert got == [hadoop_lines(t) for t in values]
+
+
+def test_written_lines_never_replace_a_folder(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    write_lines(spark.createDataFrame([("kept",)], "value string"), folder)
+    with pytest.raises(AnalysisException):
+        write_lines(spark.createDataFrame([("other",)], "value string"), folder)
+    assert rows(spark.read.text(folder)) == [("kept",)]
