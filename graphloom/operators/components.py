@@ -13,7 +13,7 @@ many rounds as the component's diameter.
 
 Each step is an aggregation by vertex (a minimum, combined on the map side)
 joined back to the links of that vertex, so a hub vertex reaches the shuffle as
-one partial minimum per task; AQE splits its join partition when it is skewed.
+one partial minimum per task, and its links are split over tasks in the join.
 Every round is written to a ``RoundStore``, which cuts the lineage and lets a
 restarted job continue from its last round.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.iteration import RoundStore
+from graphloom.operators.structure import lookup
 
 
 def _canonical_links(graph: Graph) -> DataFrame:
@@ -41,7 +42,7 @@ def _large_star(links: DataFrame) -> DataFrame:
         links.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    out = both.filter(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    out = lookup(both.filter(F.col("v") > F.col("u")), smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     return out.distinct()
 
 
@@ -49,7 +50,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every vertex and all of its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("src").agg(F.min("dst").alias("m"))
     to_min = (
-        links.join(smallest, "src")
+        lookup(links, smallest, "src")
         .filter(F.col("dst") != F.col("m"))
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     )

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.iteration import RoundStore
+from graphloom.operators.structure import lookup
 
 DAMPING = 0.85
-# A round that moves every rank by less than this share of itself is the last one.
-TOLERANCE = 3e-5
+# Largest relative error that a rank may still have, by the speed at which ranks settle.
+TOLERANCE = 1e-4
+# Rounds that are planned together before their result is written.
+STEPS = 8
 
 
 def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = TOLERANCE, store: RoundStore | None = None) -> DataFrame:
@@ -26,21 +29,26 @@ def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = TOLERANC
     def shares() -> DataFrame:
         edges = graph.distinct_edges()
         degrees = edges.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
-        return edges.join(degrees, "src")
+        return lookup(edges, degrees, "src")
 
     arcs = store.table("arcs", shares)
+    # Vertices that nobody links to keep their first weight.
+    sources = store.table("sources", lambda: graph.vertices.select("id").join(arcs.select(F.col("dst").alias("id")), "id", "left_anti"))
     saved = store.latest("weights")
     if saved is None:
         saved = store.save("weights", 0, graph.vertices.select("id", F.lit(1.0).alias("weight"), F.lit(True).alias("changed")), changed="changed")
+    # What is still to come shrinks by the damping factor in every round.
+    shrinks = damping**STEPS
+    allowed = tolerance * (1 - shrinks) / shrinks
     while saved.changed:
-        weights = saved.frame.select("id", "weight")
-        received = (
-            weights.withColumnRenamed("id", "src").join(arcs, "src").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("weight") * F.col("share")).alias("received"))
-        )
-        new = 1.0 + F.coalesce("received", F.lit(0.0))
-        step = weights.join(received, "id", "left").select(
-            "id", new.alias("weight"), (F.abs(new - F.col("weight")) > tolerance * F.col("weight")).alias("changed")
-        )
+        before = saved.frame.select("id", "weight")
+        weights = before
+        for _ in range(STEPS):
+            sent = lookup(arcs, weights.withColumnRenamed("id", "src"), "src")
+            received = sent.groupBy(F.col("dst").alias("id")).agg((1.0 + F.sum(F.col("weight") * F.col("share"))).alias("weight"))
+            weights = received.unionByName(sources.select("id", F.lit(1.0).alias("weight")))
+        moved = weights.join(before.withColumnRenamed("weight", "before"), "id")
+        step = moved.select("id", "weight", (F.abs(F.col("weight") - F.col("before")) > allowed * F.col("weight")).alias("changed"))
         saved = store.save("weights", saved.round + 1, step, changed="changed")
     total = saved.frame.select(F.sum("weight")).scalar()
     return saved.frame.select("id", (F.col("weight") / total).alias("rank"))

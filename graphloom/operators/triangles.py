@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.hashing import keep_with_probability
 from graphloom.graph import Graph
-from graphloom.operators.structure import join_vertices, pair_degrees, undirected_pairs
+from graphloom.operators.structure import join_vertices, lookup, pair_degrees, undirected_pairs
 
 
 def oriented_pairs(pairs: DataFrame) -> DataFrame:
     """``(u, v, mult)``: each pair pointed from lower to higher ``(degree, id)``."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     degree = ends.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
-    with_deg = pairs.join(
-        degree.select(F.col("id").alias("a"), F.col("deg").alias("deg_a")), "a"
-    ).join(degree.select(F.col("id").alias("b"), F.col("deg").alias("deg_b")), "b")
+    with_deg = lookup(lookup(pairs, degree.toDF("a", "deg_a"), "a"), degree.toDF("b", "deg_b"), "b")
     forward = (F.col("deg_a") < F.col("deg_b")) | ((F.col("deg_a") == F.col("deg_b")) & (F.col("a") < F.col("b")))
     return with_deg.select(
         F.when(forward, F.col("a")).otherwise(F.col("b")).alias("u"),

@@ -12,7 +12,21 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.iteration import RoundStore
-from graphloom.operators import centrality, communities, components, cores, messages, modularity, paths, ranking, strong, triangles
+from graphloom.operators import (
+    bridges,
+    centrality,
+    coloring,
+    communities,
+    components,
+    cores,
+    forests,
+    messages,
+    modularity,
+    paths,
+    ranking,
+    strong,
+    triangles,
+)
 from graphloom.session import content_key
 from graphloom.sources.tables import network_edges, network_graph, network_vertices
 
@@ -153,6 +167,24 @@ def core_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
     return cores.core_numbers(network_graph(spark, folder), store=store)
 
 
+def minimum_spanning_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest links that keep connected all that is connected."""
+    store = network_store(spark, folder, "minimum_spanning_forest", "weight", ("src", "dst", "weight"))
+    return forests.minimum_spanning_forest(Graph.from_edges(network_edges(spark, folder, ("src", "dst", "weight"))), store=store)
+
+
+def bridges_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Links whose loss would cut off part of the network, and how many vertices each would cut off."""
+    store = network_store(spark, folder, "bridges", "labels")
+    return bridges.bridges(Graph.from_edges(network_edges(spark, folder)), store=store)
+
+
+def graph_coloring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vertices without links inside, numbered from 0."""
+    store = network_store(spark, folder, "graph_coloring", coloring.STEPS)
+    return coloring.graph_coloring(network_graph(spark, folder), store=store)
+
+
 def modularity_communities_job(spark: SparkSession, folder: str) -> DataFrame:
     """Communities with far more links inside than chance would give."""
     votes = network_store(spark, folder, "label_propagation", MAX_ITER)
@@ -167,7 +199,7 @@ def harmonic_centrality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of importance every vertex gets from the vertices that link to it."""
-    store = network_store(spark, folder, "pagerank", (ranking.DAMPING, ranking.TOLERANCE))
+    store = network_store(spark, folder, "pagerank", (ranking.DAMPING, ranking.TOLERANCE, ranking.STEPS))
     return ranking.pagerank(network_graph(spark, folder), store=store)
 
 
