@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.operators import words
+from graphloom.iteration import RoundStore
+from graphloom.operators import phrases, words
+from graphloom.session import content_key
 from graphloom.sources.tables import read_table
 from graphloom.sources.text import read_lines, read_text, text_lines, write_lines
 
 # Words kept by the top-words report.
 TOP_K = 100
+# Places at which a phrase must start to count as frequent.
+MIN_COUNT = 5
 # File names written for text_files carry the id as their first digits.
 FILE_ID_PATTERN = r"(\d+)"
 
@@ -48,6 +52,14 @@ def file_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
     return words.keywords(word_count_per_file_job(spark, folder), _bodies(spark, folder).count(), "file_id")
 
 
+def frequent_phrases_job(spark: SparkSession, folder: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Phrases of any length that recur in the files, each at its full length."""
+    bodies = _bodies(spark, folder)
+    lines = text_lines(bodies, F.col("body"), keep=["file_id"]).withColumnRenamed("file_id", "text_id")
+    store = RoundStore.keyed(spark, "frequent_phrases", content_key(min_count, bodies))
+    return phrases.frequent_phrases(lines, min_count, store)
+
+
 def tokenize_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every token with its file, line and position in the line."""
     lines = text_lines(_bodies(spark, folder), F.col("body"), keep=["file_id"])
