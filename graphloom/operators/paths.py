@@ -8,9 +8,13 @@ per target is kept when it is strictly shorter. A frontier of at most
 such a round reads the edges in place instead of shuffling them. Parallel
 edges are reduced to their cheapest usable weight once, before the loop.
 
-Without a negative cycle every distance is final after ``n - 1`` rounds, so a
-pair still improving in round ``n`` proves a reachable negative cycle and the
-job fails rather than looping for ever.
+A reachable negative cycle would let distances fall for ever. To notice it, every
+path carries a mark: the vertex where it stood in the last round whose number is
+a power of two. A path that comes back to its mark and is shorter there than
+before has run through a negative cycle. So a cycle is found a few times its own
+length after the paths reach it, however large the graph. Should no path ever meet
+its mark, the number of vertices is the limit: without a negative cycle every
+distance is final after ``n - 1`` rounds.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from graphloom.graph import Graph
 from graphloom.iteration import RoundStore, bounded_broadcast
 from graphloom.operators.structure import INFINITY, usable_weight
 
+# Rounds between two looks for paths that ran through a negative cycle.
+CYCLE_CHECK = 8
+
 
 class NegativeCycleError(RuntimeError):
     """A negative cycle is reachable from a source, so distances never settle."""
@@ -71,38 +78,40 @@ def multi_source_distances(
             _sources_frame(spark, sources)
             .join(graph.vertices.select(F.col("id").alias("source")), "source", "left_semi")
             .select("source", F.col("source").alias("id"), F.lit(0.0).alias("distance"), F.lit(True).alias("changed"))
+            .withColumns({"mark": F.col("id"), "cycle": F.lit(False)})
         )
-        saved = store.save("distances", 0, start, changed="changed")
+        saved = store.save("marked-distances", 0, start, changed="changed")
     state, round_no, changed = saved.frame, saved.round, saved.changed
     limit = None
     while changed:
-        if limit is None:
-            limit = graph.vertices.count()
-        if round_no >= limit:
-            raise NegativeCycleError(
-                f"distances still improve after {round_no} rounds on {limit} vertices: "
-                "a negative cycle is reachable from a source"
-            )
+        if round_no and round_no % CYCLE_CHECK == 0:
+            limit = limit or graph.vertices.count()
+            if round_no >= limit or not state.filter("cycle").isEmpty():
+                raise NegativeCycleError(f"a negative cycle is reachable from a source (noticed after {round_no} rounds)")
         frontier = bounded_broadcast(
-            state.filter(F.col("changed")).select("source", F.col("id").alias("src"), "distance"), changed
+            state.filter(F.col("changed")).select("source", F.col("id").alias("src"), "distance", "mark"), changed
         )
+        length = F.col("distance") + F.col("weight")
         candidates = (
             frontier.join(edges, "src")
             .groupBy("source", F.col("dst").alias("id"))
-            .agg(F.min(F.col("distance") + F.col("weight")).alias("candidate"))
+            .agg(F.min(length).alias("candidate"), F.min_by("mark", length).alias("new_mark"))
         )
-        merged = state.select("source", "id", F.col("distance").alias("old")).join(
+        merged = state.select("source", "id", F.col("distance").alias("old"), "mark", "cycle").join(
             candidates, ["source", "id"], "full_outer"
         )
         better = F.col("candidate").isNotNull() & (F.col("old").isNull() | (F.col("candidate") < F.col("old")))
+        round_no += 1
+        renew = round_no & (round_no - 1) == 0
         step = merged.select(
             "source",
             "id",
             F.when(better, F.col("candidate")).otherwise(F.col("old")).alias("distance"),
             better.alias("changed"),
+            F.when(better, F.col("id") if renew else F.col("new_mark")).otherwise(F.col("mark")).alias("mark"),
+            (F.coalesce("cycle", F.lit(False)) | (better & F.col("old").isNotNull() & (F.col("new_mark") == F.col("id")))).alias("cycle"),
         )
-        round_no += 1
-        saved = store.save("distances", round_no, step, changed="changed")
+        saved = store.save("marked-distances", round_no, step, changed="changed")
         state, changed = saved.frame, saved.changed
     return state.select("source", "id", "distance")
 

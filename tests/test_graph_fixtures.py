@@ -148,6 +148,19 @@ def test_shortest_paths_negative_cycle_raises(graph_of):
         paths.shortest_paths(g, 1).collect()
 
 
+def test_negative_cycle_in_a_large_graph_is_found_early(graph_of):
+    chain = [(i, i + 1, 1.0) for i in range(9)]
+    cycle = [(9, 100, 1.0), (100, 101, 50.0), (101, 102, -60.0), (102, 103, 4.0), (103, 100, 5.5), (103, 200, 1.0)]
+    g = graph_of(chain + cycle, vertices=range(10_000), weighted=True)
+    with pytest.raises(paths.NegativeCycleError, match="after (16|24|32) rounds"):
+        paths.shortest_paths(g, 0)
+
+
+def test_cycle_of_length_zero_is_no_error(graph_of):
+    edges = [(1, 2, 3.0), (2, 3, -4.0), (3, 1, 1.0)] + [(i, i + 1, -1.0) for i in range(3, 14)]
+    assert as_map(paths.shortest_paths(graph_of(edges, weighted=True), 1))[14] == -12.0
+
+
 def test_shortest_paths_skip_null_and_nan(graph_of):
     g = graph_of([(1, 2, float("nan")), (1, 3, None), (1, 4, 2.0), (4, 2, 1.0)], weighted=True)
     assert as_map(paths.shortest_paths(g, 1)) == {1: 0.0, 2: 3.0, 3: math.inf, 4: 2.0}
