@@ -20,6 +20,7 @@ from graphloom.operators import (
     components,
     cores,
     forests,
+    growth,
     messages,
     modularity,
     paths,
@@ -179,6 +180,14 @@ def bridges_job(spark: SparkSession, folder: str) -> DataFrame:
     return bridges.bridges(Graph.from_edges(network_edges(spark, folder)), store=store)
 
 
+def network_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, links and connected groups of the network at the end of every UTC day of the edge log."""
+    store = network_store(spark, folder, "network_growth", growth.SPLIT, ("src", "dst", "observed_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("observed_at") / 86400).cast("int"))
+    edges = network_edges(spark, folder, ("src", "dst", "observed_at")).select("src", "dst", day.alias("day"))
+    return growth.network_growth(Graph.from_edges(edges), store=store)
+
+
 def graph_coloring_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vertices without links inside, numbered from 0."""
     store = network_store(spark, folder, "graph_coloring", coloring.STEPS)
