@@ -115,6 +115,17 @@ def test_all_trusted_documents_count(spark):
     assert got == pytest.approx(math.log(share[0] / share[1]), abs=1e-4)
 
 
+def test_words_and_their_order_count(spark):
+    """Made-up texts of words with one ending: the trusted ones differ from the others by words, or only by their order."""
+    trusted = ["walking talking singing", "one two three four"]
+    others = ["spamming scamming faking", "four two one three"]
+    rows = [(i, f"{text} " * 5) for i, text in enumerate([*trusted, *others] * 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ratios = domain_ratio.log_ratios(docs, docs.filter("doc_id % 4 < 2"))
+    got = {r["doc_id"]: r["log_ratio"] for r in domain_ratio.judge_documents(docs, ratios).collect()}
+    assert got[0] > got[2] + 0.5 and got[1] > got[3] + 0.5
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
