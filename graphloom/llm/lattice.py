@@ -266,10 +266,27 @@ def fit_lattice(lattice: Lattice, words: DataFrame, rounds: int = ROUNDS) -> Lat
         uses = np.zeros(len(lattice.weights))
         for piece, amount in found:
             uses[piece] = amount
+        shared.destroy()
         lattice = lattice.refitted(uses)
     return lattice
 
 
+def frequent_words(counts: DataFrame, most: int) -> pa.Table:
+    """The rows of ``counts`` with the highest ``n``, by ``word``: at most ``most``, without a part of those with equal ``n``.
+
+    The least ``n`` comes from how many words there are of each, so only the chosen
+    rows reach the driver, as Arrow data.
+    """
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n"))
+    least, room = None, most
+    for n, words in sizes.collect():
+        room -= words
+        if room < 0:
+            break
+        least = n
+    return counts.filter(F.col("n") >= F.lit(least)).toArrow().combine_chunks().sort_by("word")
+
+
 def score_documents(docs: DataFrame, vocabulary: list[tuple[bytes, float]], trains: Column) -> DataFrame:
     """Log10 probability of every document of ``docs`` (``doc_id, text, lang``).
 
@@ -299,9 +316,9 @@ def score_documents(docs: DataFrame, vocabulary: list[tuple[bytes, float]], trai
     kinds = np.array([row[f"types_{n}"] + 1 for n in names], np.float64)
     lattice = fit_lattice(Lattice.from_vocabulary(vocabulary), counts)
 
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n", *names)
-    table = frequent.toPandas().sort_values("word")
-    model = session.sparkContext.broadcast((lattice, table["word"].to_numpy(np.int64), table["n"].to_numpy(np.float64), table[names].to_numpy(np.float64)))
+    table = frequent_words(counts.select("word", "n", *names), FREQUENT_WORDS)
+    own = np.stack([table[name].to_numpy() for name in names], axis=1).astype(np.float64)
+    model = session.sparkContext.broadcast((lattice, table["word"].to_numpy(), table["n"].to_numpy().astype(np.float64), own))
     width = len(names)
 
     def levels(count: np.ndarray, own: np.ndarray, piecewise: np.ndarray) -> np.ndarray:

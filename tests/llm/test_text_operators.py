@@ -220,6 +220,12 @@ def test_language_model_base_counts(docs, texts, spark):
         assert -math.inf < row["score"] < 0
 
 
+def test_frequent_words_are_the_most_frequent_without_a_part_of_a_tie(spark):
+    counts = spark.createDataFrame([(5, 9), (3, 7), (8, 7), (1, 2), (2, 2), (4, 1)], "word long, n long")
+    chosen = {most: lattice.frequent_words(counts, most)["word"].to_pylist() for most in (0, 1, 2, 3, 4, 5, 6, 9)}
+    assert chosen == {0: [], 1: [5], 2: [5], 3: [3, 5, 8], 4: [3, 5, 8], 5: [1, 2, 3, 5, 8], 6: [1, 2, 3, 4, 5, 8], 9: [1, 2, 3, 4, 5, 8]}
+
+
 def test_long_words_cost_their_whole_length(spark, monkeypatch):
     rnd = random.Random(3)
     blob = "".join(rnd.choices("bcdfghjkl0123456789", k=4000))
