@@ -33,3 +33,11 @@ def test_similar_owners_do_not_depend_on_component_size(spark, monkeypatch):
         got.append({(r["a"], r["rank"]): (r["b"], round(r["score"], 9)) for r in best.collect()})
         assert_rounds_stay_in_place(store, 3)
     assert got[0] and got[0] == got[1]
+
+
+def test_rounds_over_adjacency_lists_shuffle_nothing(spark):
+    lists = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("b", "y"), ("x", "a"), ("y", "b")], "owner string, dst string")
+    store = RoundStore.fresh(spark, "simrank-lists")
+    scores = {(r["a"], r["b"]): r["score"] for r in similarity.simrank_adjacency(lists, iterations=1, store=store).collect()}
+    assert scores[("x", "y")] == pytest.approx(1.6)
+    assert_rounds_stay_in_place(store, 1)
