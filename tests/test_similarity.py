@@ -41,3 +41,12 @@ def test_rounds_over_adjacency_lists_shuffle_nothing(spark):
     scores = {(r["a"], r["b"]): r["score"] for r in similarity.simrank_adjacency(lists, iterations=1, store=store).collect()}
     assert scores[("x", "y")] == pytest.approx(1.6)
     assert_rounds_stay_in_place(store, 1)
+
+
+def test_rounds_continue_after_the_last_one(spark, graph_of):
+    graph = graph_of([(1, 2), (1, 3), (2, 3), (3, 1)])
+    store = RoundStore.fresh(spark, "simrank-resume")
+    similarity.simrank(graph, iterations=1, store=store)
+    resumed = {(r["a"], r["b"]): r["score"] for r in similarity.simrank(graph, iterations=2, store=store).collect()}
+    assert resumed == pytest.approx({(r["a"], r["b"]): r["score"] for r in similarity.simrank(graph, iterations=2).collect()})
+    assert_rounds_stay_in_place(store, 2)
