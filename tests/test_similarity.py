@@ -50,3 +50,14 @@ def test_rounds_continue_after_the_last_one(spark, graph_of):
     resumed = {(r["a"], r["b"]): r["score"] for r in similarity.simrank(graph, iterations=2, store=store).collect()}
     assert resumed == pytest.approx({(r["a"], r["b"]): r["score"] for r in similarity.simrank(graph, iterations=2).collect()})
     assert_rounds_stay_in_place(store, 2)
+
+
+def test_pinned_scores_do_not_depend_on_component_size(spark, graph_of, monkeypatch):
+    got = []
+    for limit in (64, 8):
+        monkeypatch.setattr(similarity, "BLOCK", limit)
+        store = RoundStore.fresh(spark, "simrank-pinned")
+        scores = similarity.simrank(graph_of(edges_of_components()), iterations=3, pin_sources=True, store=store)
+        got.append({(r["a"], r["b"]): r["score"] for r in scores.collect()})
+        assert_rounds_stay_in_place(store, 3, pinned=True)
+    assert got[0] and got[0] == pytest.approx(got[1])
