@@ -6,17 +6,17 @@ for ``v``'s, so a reciprocal neighbour votes twice. All vertices then take the
 label with most votes at once, ties going to the smallest label; a vertex
 without votes keeps its label.
 
-The vote is two aggregations that both combine on the map side: votes per
-``(vertex, label)``, then the best ``(-votes, label)`` per vertex. A hub with
-many neighbours therefore never lands in a single task as a whole.
+The arcs lie in place by sender for all rounds. A round moves the labels to them
+and every vote once to its vertex, where votes are counted per label and the best
+``(-votes, label)`` is taken. The votes for a hub are dealt over several tasks by
+label, so they never land in a single one as a whole.
 
 Once few labels change (at most a tenth of the vertices, and few enough to
 broadcast), only vertices with a neighbour whose label changed in the previous
 round vote again. Every other vertex would get exactly the votes it got
 before, so it keeps its label. The changed vertices and then the affected
 ones are counted and broadcast, so such a round filters the arcs in place and
-shuffles only the arcs of the voters; any larger round votes in full. No round
-shuffles the arcs more than once.
+moves only the votes of the voters; any larger round votes in full.
 """
 
 from __future__ import annotations
@@ -26,12 +26,18 @@ from pyspark.sql import functions as F
 
 from graphloom.graph import Graph
 from graphloom.iteration import BROADCAST_ROWS, RoundStore
+from graphloom.operators.placement import PlacedArcs, lane
 from graphloom.operators.structure import vertex_arcs
 
 
-def vote(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, label, votes)``: the winning label of every vertex with votes."""
-    return _winners(arcs.join(labels.select(F.col("id").alias("nbr"), "label"), "nbr"))
+def vote(placed: PlacedArcs, labels: DataFrame, voters: DataFrame) -> DataFrame:
+    """``(id, label)``: the winning label of every vertex with votes."""
+    ballots = placed.send(labels.select(F.col("id").alias("nbr"), "label"), voters).select("id", "label")
+    # Each arc has its reverse, so the hubs among senders are those among receivers.
+    dealt = ballots.withColumn("lane", lane("id", placed.hubs, "label")).repartition("id", "lane")
+    counts = dealt.groupBy("id", "lane", "label").agg(F.count(F.lit(1)).alias("votes"))
+    best = counts.groupBy("id", "lane").agg(F.min(F.struct((-F.col("votes")).alias("neg_votes"), "label")).alias("best"))
+    return best.groupBy("id").agg(F.min("best").alias("best")).select("id", "best.label")
 
 
 def _winners(ballots: DataFrame) -> DataFrame:
@@ -70,8 +76,8 @@ def _voters(arcs: DataFrame, labels: DataFrame, changed: int | None, total: int)
     return arcs.join(F.broadcast(affected), "id", "left_semi")
 
 
-def _step(labels: DataFrame, voters: DataFrame) -> DataFrame:
-    winners = vote(voters, labels).select("id", F.col("label").alias("winner"))
+def _step(placed: PlacedArcs, labels: DataFrame, voters: DataFrame) -> DataFrame:
+    winners = vote(placed, labels, voters).withColumnRenamed("label", "winner")
     joined = labels.select("id", F.col("label").alias("old")).join(winners, "id", "left")
     label = F.coalesce(F.col("winner"), F.col("old"))
     return joined.select("id", label.alias("label"), (label != F.col("old")).alias("changed"))
@@ -100,15 +106,16 @@ def label_propagation(
         saved = store.save("labels", 0, start, changed="changed")
     labels, round_no, changed = saved.frame, saved.round, saved.changed
     total = None
-    while round_no < max_iter and not (stop_when_stable and round_no > 0 and changed == 0):
-        if round_no == 0:
-            voters = arcs
-        else:
-            total = labels.count() if total is None else total
-            voters = _voters(arcs, labels, changed, total)
-        round_no += 1
-        saved = store.save("labels", round_no, _step(labels, voters), changed="changed")
-        labels, changed = saved.frame, saved.changed
+    with PlacedArcs(arcs, "nbr", "id") as placed:
+        while round_no < max_iter and not (stop_when_stable and round_no > 0 and changed == 0):
+            if round_no == 0:
+                voters = placed.arcs
+            else:
+                total = labels.count() if total is None else total
+                voters = _voters(placed.arcs, labels, changed, total)
+            round_no += 1
+            saved = store.save("labels", round_no, _step(placed, labels, voters), changed="changed")
+            labels, changed = saved.frame, saved.changed
     return labels.select("id", "label")
 
 
