@@ -1,4 +1,4 @@
-"""Connected components by star rounds against a union-find over the same edges."""
+"""Connected components by contraction against a union-find over the same edges."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from graphloom.graph import Graph
 from graphloom.iteration import RoundStore
 from graphloom.operators import components, messages
 from tests.conftest import rows
@@ -75,3 +76,12 @@ def test_resume_after_last_round(graph_of, spark):
     rounds = store.latest("links").round
     again = rows(components.connected_components(g, store=store))
     assert first == again and store.latest("links").round == rounds
+
+
+def test_links_vanish_while_text_ids_are_grouped(spark):
+    edges = path_edges(20) + [(a, b) for a in range(30, 45) for b in range(a, 45)]
+    named = [(f"v{a:03d}", f"v{b:03d}") for a, b in edges]
+    store = RoundStore.fresh(spark, "components-contraction")
+    got = rows(components.connected_components(Graph.from_edges(spark.createDataFrame(named, "src string, dst string")), store=store))
+    assert got == union_find_components(named, sorted({v for e in named for v in e}))
+    assert store.latest("links").frame.isEmpty()
