@@ -5,8 +5,12 @@ cost no more than the vertices they actually reach. In each round only the
 pairs improved in the previous round relax their out-edges; the best candidate
 per target is kept when it is strictly shorter. A frontier of at most
 ``BROADCAST_ROWS`` rows (counted when the round was written) is broadcast, so
-such a round reads the edges in place instead of shuffling them. Parallel
-edges are reduced to their cheapest usable weight once, before the loop.
+such a round reads the edges in place instead of shuffling them; one of a few
+times that size is broadcast in parts. Parallel edges are reduced to their
+cheapest usable weight once, before the loop.
+
+When hops are counted, the first path to a vertex is the shortest. Once few
+vertices are left to be reached, a large frontier follows only the edges into them.
 
 A reachable negative cycle would let distances fall for ever. To notice it, every
 path carries a mark: the vertex where it stood in the last round whose number is
@@ -19,16 +23,21 @@ distance is final after ``n - 1`` rounds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphloom import iteration
 from graphloom.graph import Graph
-from graphloom.iteration import RoundStore, bounded_broadcast
+from graphloom.iteration import RoundStore
 from graphloom.operators.structure import INFINITY, usable_weight
 
 # Rounds between two looks for paths that ran through a negative cycle.
 CYCLE_CHECK = 8
+# Most parts in which a frontier is broadcast; each part reads the edges once.
+PARTS = 3
 
 
 class NegativeCycleError(RuntimeError):
@@ -39,10 +48,11 @@ def cheapest_edges(graph: Graph, weight: str | None) -> DataFrame:
     """``(src, dst, weight)``: cheapest usable weight per ordered pair.
 
     Null and NaN weights are skipped. With ``weight=None`` every edge has
-    length 1 and the result counts hops.
+    length 1 and the result counts hops; repeated edges then stay, as they are
+    all equally long.
     """
     if weight is None:
-        return graph.distinct_edges().withColumn("weight", F.lit(1.0))
+        return graph.edges.select("src", "dst", F.lit(1.0).alias("weight"))
     w = usable_weight(F.col(weight).cast("double"))
     return (
         graph.edges.select("src", "dst", w.alias("w"))
@@ -52,6 +62,25 @@ def cheapest_edges(graph: Graph, weight: str | None) -> DataFrame:
     )
 
 
+def _followed(frontier: DataFrame, rows: int, edges: DataFrame) -> DataFrame:
+    """The out-edges of a frontier of ``rows`` rows, read in place unless it is too large."""
+    parts = -(-rows // iteration.BROADCAST_ROWS)
+    if parts > PARTS:
+        return frontier.join(edges, "src")
+    part = F.pmod(F.xxhash64("src"), F.lit(parts))
+    return reduce(DataFrame.unionByName, [F.broadcast(frontier.filter(part == k)).join(edges, "src") for k in range(parts)])
+
+
+def _into_unreached(edges: DataFrame, vertices: DataFrame, state: DataFrame) -> DataFrame:
+    """The edges into vertices that some source has not reached, or all edges if those are many."""
+    sources = state.filter("id = source").count()
+    if vertices.count() * sources - state.count() > iteration.BROADCAST_ROWS:
+        return edges
+    reached = state.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == sources)
+    unreached = vertices.select("id").join(reached, "id", "left_anti").select(F.col("id").alias("dst"))
+    return edges.join(F.broadcast(unreached), "dst", "left_semi")
+
+
 def _sources_frame(spark: SparkSession, sources: list[int]) -> DataFrame:
     schema = T.StructType([T.StructField("source", T.LongType(), False)])
     return spark.createDataFrame([(int(s),) for s in sources], schema)
@@ -88,12 +117,13 @@ def multi_source_distances(
             limit = limit or graph.vertices.count()
             if round_no >= limit or not state.filter("cycle").isEmpty():
                 raise NegativeCycleError(f"a negative cycle is reachable from a source (noticed after {round_no} rounds)")
-        frontier = bounded_broadcast(
-            state.filter(F.col("changed")).select("source", F.col("id").alias("src"), "distance", "mark"), changed
-        )
+        frontier = state.filter(F.col("changed")).select("source", F.col("id").alias("src"), "distance", "mark")
+        useful = edges
+        if weight is None and changed > iteration.BROADCAST_ROWS:
+            useful = _into_unreached(edges, graph.vertices, state)
         length = F.col("distance") + F.col("weight")
         candidates = (
-            frontier.join(edges, "src")
+            _followed(frontier, changed, useful)
             .groupBy("source", F.col("dst").alias("id"))
             .agg(F.min(length).alias("candidate"), F.min_by("mark", length).alias("new_mark"))
         )

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from graphloom import iteration
 from graphloom.iteration import RoundStore
 from graphloom.operators import communities, degrees, paths, similarity, structure, triangles
 from tests.conftest import rows
@@ -178,6 +179,22 @@ def test_no_edge_improves_a_distance(graph_of):
         assert dist[d] <= dist[s] + w
 
 
+def test_hops_follow_only_edges_into_unreached_vertices(graph_of, spark, monkeypatch):
+    """A frontier too large to broadcast must not drag along edges that lead back."""
+    monkeypatch.setattr(iteration, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(paths, "PARTS", 4)
+    followed = []
+    follow = paths._followed
+    monkeypatch.setattr(paths, "_followed", lambda frontier, rows, edges: followed.append(edges.count()) or follow(frontier, rows, edges))
+    middle = range(1, 8)
+    there = [(0, v) for v in middle] + [(v, 9) for v in middle]
+    back = [(v, u) for v in middle for u in middle]
+    found = paths.multi_source_distances(graph_of(there + back + [(0, 1), (9, 10)]), [0], weight=None)
+    assert {r["id"]: r["distance"] for r in found.collect()} == {0: 0, **{v: 1 for v in middle}, 9: 2, 10: 3}
+    everything = len(there + back) + 2
+    assert followed == [everything, 7 + 1, everything, everything]
+
+
 def test_multi_source_matches_single_source(graph_of):
     edges = [(1, 2, 4.0), (1, 3, 1.0), (3, 2, 1.5), (2, 4, 0.25), (6, 5, 3.0)]
     g = graph_of(edges, weighted=True)
